@@ -24,6 +24,13 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """One row per key: the first by ``order``; ``order`` must make the choice unique."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -65,8 +72,7 @@ class VersionedTable:
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
     def _exists(self, path: str) -> bool:
-        p, fs = self._path(path)
-        return bool(fs.exists(p))
+        return path_exists(self.spark, path)
 
     def _mark(self, path: str) -> None:
         p, fs = self._path(path)
