@@ -12,16 +12,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
-def write_csv(df: DataFrame, path: str, partitions: int | None = None) -> str:
-    """Write ``df`` as CSV with a header, UTF-8, replacing ``path``; returns ``path``."""
+def write_csv(df: DataFrame, path: str, partitions: int | None = None, null_value: str | None = None) -> str:
+    """Write ``df`` as CSV with a header, UTF-8, replacing ``path``; returns ``path``.
+
+    Empty text is written as ``""``; nulls as nothing, or as ``null_value`` when given, so that reading the file back
+    with the same ``null_value`` tells the two apart.
+    """
     out = df.coalesce(partitions) if partitions else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    writer = out.write.mode("overwrite").option("header", True).option("escape", '"')
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    writer.csv(path)
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back with its schema."""
-    return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: str, null_value: str | None = None) -> DataFrame:
+    """Read CSV written by :func:`write_csv` back with its schema.
+
+    Without ``null_value`` an empty field reads as null, quoted or not; with it, only that text is null.
+    """
+    reader = spark.read.option("header", True).option("escape", '"')
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.schema(schema).csv(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
