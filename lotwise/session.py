@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _checkpoint_root(spark: SparkSession) -> str | None:
@@ -42,6 +42,16 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the session has cores.
+
+    Iterative learners run one task per input partition, and a small table stored as one file would be trained by one
+    core; a large table already has enough partitions and is left as it is, unshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def build_session(app: str = "lotwise", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume: AQE on, UTC clock, Arrow transfer for pandas functions."""
     builder = SparkSession.builder.appName(app)

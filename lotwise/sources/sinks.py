@@ -44,6 +44,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``."""
+    p, fs = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
+def child_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder``; none when it does not exist."""
+    p, fs = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """One row per key: the first by ``order``; ``order`` must make the choice unique."""
     w = Window.partitionBy(*keys).orderBy(*order)
