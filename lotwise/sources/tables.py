@@ -35,3 +35,19 @@ def with_columns_of(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     return df.select(
         *[(F.col(n) if n in present else F.lit(None)).cast(t).alias(n) for n, t in columns]
     )
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A path a file stream can watch for table ``name``: its folder, or a glob naming its one file.
+
+    File streams list a folder for new files; a table stored as a single file is watched through a glob that matches
+    only that file, so the same job runs on a landing folder and on a stored table.
+    """
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    head, tail = path.rsplit("/", 1)
+    return f"{head}/{tail[:-1]}[{tail[-1]}]"
