@@ -79,3 +79,18 @@ def test_snapshot_stream_ends_with_the_replayed_state_across_a_restart(spark, da
     assert state.exceptAll(final).count() == 0 and final.exceptAll(state).count() == 0
     states = spark.read.parquet(f"{out}/state").select("as_of").distinct().count()
     assert states == history.select("k").distinct().count()
+
+
+def test_daily_flow_runs_the_feeds_on_their_days(spark, data_root, scratch):
+    import datetime as dt
+
+    from lotwise.plans import flow
+
+    data_dir = f"{data_root}/sf0.001"
+    plain = {r["step"]: r for r in flow.daily_flow(spark, data_dir, out_dir=f"{scratch}/a").collect()}
+    assert plain["daily_listing_ingest"]["rows"] > 0 and plain["forest_training"]["rows"] > 0
+    assert not plain["fuel_price_ingest"]["due"] and not plain["registration_ingest"]["due"]
+    new_year = {r["step"]: r for r in flow.daily_flow(spark, data_dir, day=dt.date(2026, 1, 1), out_dir=f"{scratch}/b").collect()}
+    assert new_year["registration_ingest"]["rows"] > 0 and new_year["production_pdf_ingest"]["rows"] > 0
+    fourteenth = {r["step"]: r for r in flow.daily_flow(spark, data_dir, day=dt.date(2025, 3, 14), out_dir=f"{scratch}/c").collect()}
+    assert fourteenth["fuel_price_ingest"]["due"] and fourteenth["fuel_price_ingest"]["rows"] > 0
