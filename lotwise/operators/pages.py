@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions import remove_literals, strip_ws
+from lotwise.session import spread
 from lotwise.sources import html
 
 AD_SCHEMA = (
@@ -40,7 +41,7 @@ def _ads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def listing_ads(pages: DataFrame) -> DataFrame:
     """One row of twelve text fields per ad of each stored result page, keyed by ``(page_id, pos)``."""
-    return pages.select("page_id", "body_type", "html").mapInPandas(_ads, AD_SCHEMA)
+    return spread(pages.select("page_id", "body_type", "html")).mapInPandas(_ads, AD_SCHEMA)
 
 
 def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -55,7 +56,7 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Every link of every page with its absolute url and context flags."""
-    return pages.select("page_id", "url", "html").mapInPandas(_links, LINK_SCHEMA)
+    return spread(pages.select("page_id", "url", "html")).mapInPandas(_links, LINK_SCHEMA)
 
 
 def next_page_links(pages: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def _tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def price_tables(pages: DataFrame) -> DataFrame:
     """Per page: whether it carries the fuel-price table, and the table's rows of cell texts."""
-    return pages.select("page_id", "fetched_at", "html").mapInPandas(_tables, TABLE_SCHEMA)
+    return spread(pages.select("page_id", "fetched_at", "html")).mapInPandas(_tables, TABLE_SCHEMA)
 
 
 def fuel_prices(tables: DataFrame, fuels: list[str] = TRACKED_FUELS) -> DataFrame:

@@ -1,15 +1,16 @@
 """Market segmentation: standardised features, k-means clusters, cluster profiles and example listings.
 
-Clustering uses MLlib's k-means (k-means|| start, distributed Lloyd steps), then finishes with Lloyd steps expressed
-as DataFrame aggregates until the partition is a fixed point: every point in the cluster of its nearest centroid,
-centroids being the means of their members. Only k centroids and one row of statistics ever reach the driver.
+Clustering is k-means with Lloyd steps expressed as DataFrame aggregates: many seeded runs advance together in one
+pass per step, and the best run is finished until the partition is a fixed point (every point in the cluster of its
+nearest centroid, centroids being the means of their members). Only centroids, one row of sums per step and a
+fixed-size seeding sample ever reach the driver.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +65,58 @@ def _means(points: DataFrame, assignment: Column, features: list[str], order_by:
     return sorted(rows, key=lambda r: (r["o"], r["c"]))
 
 
+def _seed_centres(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding: each next centre drawn with probability proportional to its squared distance."""
+    centres = [sample[rng.integers(len(sample))]]
+    for _ in range(1, k):
+        d = np.min(((sample[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(-1), axis=1)
+        total = d.sum()
+        idx = rng.integers(len(sample)) if total <= 0 else rng.choice(len(sample), p=d / total)
+        centres.append(sample[idx])
+    return np.array(centres, dtype=float)
+
+
+_SUMS_SCHEMA = "s INT, j INT, n BIGINT, cost DOUBLE, sums ARRAY<DOUBLE>"
+
+
+def _partial_sums(starts: np.ndarray, features: list[str]):
+    """Per Arrow batch: for every start, each point's nearest centre, and per (start, centre) the count, cost and sums."""
+    n_starts, k, _ = starts.shape
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            if not len(x):
+                continue
+            d = ((x[None, :, None, :] - starts[:, None, :, :]) ** 2).sum(-1)
+            near = d.argmin(-1)
+            best = np.take_along_axis(d, near[..., None], -1)[..., 0]
+            rows = []
+            for s in range(n_starts):
+                for j in range(k):
+                    hit = near[s] == j
+                    if hit.any():
+                        rows.append((s, j, int(hit.sum()), float(best[s][hit].sum()), x[hit].sum(0).tolist()))
+            yield pd.DataFrame(rows, columns=["s", "j", "n", "cost", "sums"])
+
+    return run
+
+
+def _lloyd_round(points: DataFrame, starts: list[np.ndarray], features: list[str]):
+    """One Lloyd step for every start at once: one pass over the points, numpy per batch, then a tiny sum."""
+    partial = points.select(*features).mapInPandas(_partial_sums(np.array(starts), features), _SUMS_SCHEMA)
+    sums = partial.groupBy("s", "j").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+        *[F.sum(F.col("sums")[i]).alias(f"x{i}") for i in range(len(features))],
+    ).collect()
+    moved = [c.copy() for c in starts]
+    costs = [0.0] * len(starts)
+    for r in sums:
+        moved[r["s"]][r["j"]] = [r[f"x{i}"] / r["n"] for i in range(len(features))]
+        costs[r["s"]] += r["cost"]
+    return moved, costs
+
+
 def kmeans(
     points: DataFrame,
     features: list[str],
@@ -73,21 +126,37 @@ def kmeans(
     key: str = "listing_id",
     max_rounds: int = 100,
     starts: int = 10,
+    sample_size: int = 5000,
 ) -> DataFrame:
     """``(key, cluster)``: a converged k-means partition of ``points``, clusters numbered by ascending mean ``order_by``.
 
-    MLlib fits ``starts`` times from seeds ``seed``, ``seed + 1``, ... and the fit of least within-cluster cost gives
-    the starting centres, since a single start can settle in a poor local minimum. Each further round costs one
-    aggregate of k rows and one count over the cached points.
+    A single start can settle in a poor local minimum, so ``starts`` runs are made and the one of least within-cluster
+    cost is kept. Each run is seeded by k-means++ over a fixed-size sample (the points with the smallest hashes of
+    their key, so the same data always gives the same seeds), and all runs take their Lloyd steps together: one
+    aggregate pass over the cached points per step, whatever the number of runs. The kept run then takes steps until
+    the partition no longer changes, with clusters renumbered by mean ``order_by`` at each step.
     """
     pts = points.select(key, order_by, *features)
     # The rounds re-read the points; keep them in executor memory (spilling to disk) while they run.
     cached = spread(pts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vec = VectorAssembler(inputCols=features, outputCol="_v").transform(cached)
-        fits = [KMeans(k=k, seed=seed + i, maxIter=100, tol=0.0, featuresCol="_v").fit(vec) for i in range(starts)]
-        model = min(fits, key=lambda m: m.summary.trainingCost)
-        centers = [list(map(float, c)) for c in model.clusterCenters()]
+        sample = cached.orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(sample_size).select(*features).collect()
+        sample = np.array([[float(v) for v in r] for r in sample])
+        rng = np.random.default_rng(seed)
+        runs = [_seed_centres(sample, k, rng) for _ in range(starts)]
+        costs = [float("inf")] * starts
+        best, calm = float("inf"), 0
+        for _ in range(max_rounds):
+            new_runs, costs = _lloyd_round(cached, runs, features)
+            shift = max(float(np.max(np.abs(a - b))) for a, b in zip(new_runs, runs))
+            runs = new_runs
+            # Lloyd steps never raise a run's cost, so once the lowest cost has stopped falling for a few steps the
+            # leader is settled; it is finished exactly below, the other runs are dropped.
+            calm = calm + 1 if min(costs) >= best * (1 - 1e-12) else 0
+            best = min(best, min(costs))
+            if shift < 1e-9 or calm >= 3:
+                break
+        centers = runs[int(np.argmin(costs))].tolist()
         for _ in range(max_rounds):
             assigned = _nearest(centers, features)
             means = _means(cached, assigned, features, order_by)

@@ -45,10 +45,13 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
 def spread(df: DataFrame) -> DataFrame:
     """``df`` over at least as many partitions as the session has cores.
 
-    Iterative learners run one task per input partition, and a small table stored as one file would be trained by one
-    core; a large table already has enough partitions and is left as it is, unshuffled.
+    Iterative learners and per-row Python parsing run one task per input partition, and a small table stored as one
+    file would be handled by one core; a large table already has enough partitions and is left as it is, unshuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        # A micro-batch of one new file is one partition; its rows are spread the same way.
+        return df.repartition(cores)
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
