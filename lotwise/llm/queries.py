@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.llm.personal_data import BASE_KINDS, find_personal_data
 from lotwise.llm.positions import covered, item_matches
+from lotwise.llm.secrets import find_secrets
 from lotwise.llm.simhash import near_duplicates
 from lotwise.llm.text import tokenizer_file
+from lotwise.llm.token_counts import count_tokens
 from lotwise.llm.word_bpe import decode_ids, encode_text
 from lotwise.sources.tables import read_table
 
@@ -20,6 +23,45 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def _spans(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+
+def _of(spans: Column, *kinds: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of words and word pieces of each document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "tokens.*")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts by kind and all spans, those of the four base kinds also as a digest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = F.col("personal_data")
+    return find_personal_data(docs).select(
+        "doc_id",
+        *[F.size(_of(found, kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS],
+        _sha256(_spans(_of(found, *BASE_KINDS))).alias("base_sha256"),
+        _spans(found).alias("spans"),
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: counts by kind and all spans, those found by pattern alone also as a digest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found, kinds = F.col("secrets"), ["assign", "access", "hex"]
+    return find_secrets(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select(
+        "doc_id",
+        *[F.size(_of(found, kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
+        _sha256(_spans(_of(found, *kinds))).alias("base_sha256"),
+        _spans(found).alias("spans"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of a benchmark item, and of which items.
 
