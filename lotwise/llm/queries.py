@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.llm import quality, toxicity
 from lotwise.llm.personal_data import BASE_KINDS, find_personal_data
 from lotwise.llm.positions import covered, item_matches
 from lotwise.llm.secrets import find_secrets
 from lotwise.llm.simhash import near_duplicates
-from lotwise.llm.text import tokenizer_file
+from lotwise.llm.text import held_out, tokenizer_file
 from lotwise.llm.token_counts import count_tokens
 from lotwise.llm.word_bpe import decode_ids, encode_text
 from lotwise.sources.tables import read_table
@@ -32,6 +33,25 @@ def _of(spans: Column, *kinds: str) -> Column:
     return F.filter(spans, lambda s: s["kind"].isin(*kinds))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, by a model of the labelled ones that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    machine = toxicity.train(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.score_toxicity(docs, machine, out="score").select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality counts of each document, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.train(docs, read_table(spark, data_dir, "labels"))
+    return quality.judge_quality(docs, model).select("doc_id", "quality.*")
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of words and word pieces of each document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
