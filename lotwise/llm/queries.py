@@ -16,7 +16,9 @@ from lotwise.llm.secrets import find_secrets
 from lotwise.llm.simhash import near_duplicates
 from lotwise.llm.text import held_out, tokenizer_file
 from lotwise.llm.token_counts import count_tokens
+from lotwise.llm.token_files import read_token_files, write_token_files
 from lotwise.llm.word_bpe import decode_ids, encode_text
+from lotwise.session import job_dir
 from lotwise.sources.tables import read_table
 
 
@@ -118,3 +120,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
         _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files and read them back: each one's place, length and checksum."""
+    path = job_dir(spark, "token_files")
+    write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
