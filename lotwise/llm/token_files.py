@@ -7,6 +7,7 @@ executor is there once.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,7 +23,8 @@ from lotwise.llm.text import slices
 from lotwise.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 21  # a shard is closed at this many; a longer document is in one shard all the same
-KEPT_WORDS = 400_000  # encoded words that a worker remembers; it forgets them all beyond that
+SIGNS = ".,;:!?#*$%&|"
+KEPT_WORDS = 600_000  # encoded words that a worker remembers; it forgets them all beyond that
 
 
 class WordwiseEncoder:
@@ -35,11 +37,39 @@ class WordwiseEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
+        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.mark = next(iter(self.special), None)
         self.known: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words without a special token, many in one call with such a token between them."""
+        if self.mark is None:
+            return self._ids(words)
+        out: list[bytes] = []
+        for i in range(0, len(words), 1000):
+            joined = self._ids([self.mark.join([*words[i : i + 1000], ""])])[0]
+            ends = np.flatnonzero(np.frombuffer(joined, "<u4") == self.special[self.mark]).tolist()
+            out += [joined[4 * a + 4 : 4 * b] for a, b in zip([-1, *ends], ends)]
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words. Signs at the end of one are tokens of their own, so it is encoded without them."""
+        stems, whole = {}, self.known
+        for w in words:
+            text = w[1:] if w[:1] == " " else " " + w
+            bare = text.strip()
+            if bare != text.removeprefix(" ") or not bare or (w[:1] == " " and text[:1] == " ") or any(t in w for t in self.special):
+                whole[w] = None
+            else:
+                stem = text.rstrip(SIGNS)
+                stems[w] = (stem, text[len(stem) :]) if stem.strip() else (text, "")
+        parts = list({part for pair in stems.values() for part in pair if part})
+        ids = dict(zip(parts, self._word_ids(parts))) | {"": b""}
+        whole.update((w, ids[stem] + ids[tail]) for w, (stem, tail) in stems.items())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
@@ -53,10 +83,7 @@ class WordwiseEncoder:
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
             new = distinct
-        whole = lambda w: w.strip() != (w[1:] if w[:1] == " " else w) or w in ("", " ")
-        safe = [w for w in new if not whole(w)]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(safe, self._ids([w[1:] if w[0] == " " else " " + w for w in safe])))
+        self._learn(new)
         known, out = self.known.__getitem__, []
         for text, words in zip(texts, cut):
             parts = list(map(known, words))
