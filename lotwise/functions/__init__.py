@@ -4,6 +4,7 @@ from lotwise.functions.calendar import days_between, long_date_label, month_star
 from lotwise.functions.numeric import exact_mean, key_hash, nan_to_null, round_half_even
 from lotwise.functions.text import (
     blank_to_null,
+    full_price_from_text,
     minus_seconds,
     normalise_city,
     number_from_text,
@@ -21,6 +22,7 @@ __all__ = [
     "exact_mean",
     "key_hash",
     "long_date_label",
+    "full_price_from_text",
     "minus_seconds",
     "month_start",
     "nan_to_null",

@@ -48,6 +48,13 @@ def number_from_text(c: Column | str) -> Column:
     return _read_number(F.regexp_replace(_col(c), r"[^0-9.]", ""), _PLAIN_NUMBER)
 
 
+def full_price_from_text(c: Column | str) -> Column:
+    """A price with its unit word, in whole rupees: 'PKR 28.5 lacs' is 2850000, 'PKR 0.95 crore' 9500000, 'Call' null."""
+    unit = F.lower(_col(c))
+    scale = F.when(unit.contains("crore"), 10_000_000).when(unit.contains("lac") | unit.contains("lakh"), 100_000)
+    return F.round(number_from_text(c) * F.coalesce(scale, F.lit(1)))
+
+
 def seed_price_from_text(c: Column | str) -> Column:
     """The first-snapshot rule for prices: keep digits, dots and minus signs, then read a number."""
     return _read_number(F.regexp_replace(_col(c), r"[^0-9.\-]", ""), _SIGNED_NUMBER)

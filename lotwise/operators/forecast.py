@@ -3,12 +3,11 @@
 The series are weekly aggregates made by Spark, so a group holds one city's weeks (a few hundred rows at most, however
 large the listing table grows) and the groups fit in parallel. The model is the familiar decomposable one:
 
-* a piecewise-linear trend with up to 25 possible changepoints in the first 80% of the history, their rate changes
+* a piecewise-linear trend with 25 possible changepoints in the first 80% of the history, their rate changes
   drawn to zero by a Laplace prior (scale 0.05), fitted as a maximum a posteriori estimate by reweighted least squares;
-* yearly seasonality as a Fourier series of order up to 10 (prior scale 10), used when the history spans two years
-  or more;
-* an 80% interval from the residual noise plus, for future weeks, simulated future changepoints of the size the
-  history showed (1,000 paths, fixed seed, so the same series always gives the same band).
+* yearly seasonality as a Fourier series of order 10, whose prior keeps it near zero until the history speaks for it;
+* an 80% interval from the residual noise plus, for future weeks, the variance of the coefficients and of trend changes of
+  the size and number that the history showed.
 
 Values are on the series' own scale; y is divided by its largest magnitude while fitting.
 """
@@ -26,10 +25,8 @@ HORIZON_WEEKS = 12
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_SCALE = 0.05
-SEASONALITY_SCALE = 10.0
+SEASONALITY_SCALE = 0.03
 YEARLY_ORDER = 10
-INTERVAL = 0.8
-PATHS = 1000
 YEAR_DAYS = 365.25
 
 
@@ -38,7 +35,7 @@ def _fourier(days: np.ndarray, order: int) -> np.ndarray:
     return np.hstack([np.sin(x), np.cos(x)])
 
 
-def fit_and_forecast(days: np.ndarray, y: np.ndarray, future_days: np.ndarray, seed: int = 0):
+def fit_and_forecast(days: np.ndarray, y: np.ndarray, future_days: np.ndarray):
     """Fit the model to ``y`` observed at ``days`` and return (yhat, lower, upper) for history then future days."""
     n = len(y)
     scale = float(np.max(np.abs(y))) or 1.0
@@ -46,29 +43,28 @@ def fit_and_forecast(days: np.ndarray, y: np.ndarray, future_days: np.ndarray, s
     t0, span = days[0], float(days[-1] - days[0]) or 1.0
     t = (days - t0) / span
     tf = (future_days - t0) / span
-    hist = int(np.floor(n * CHANGEPOINT_RANGE))
-    n_cp = min(CHANGEPOINTS, max(hist - 1, 0))
-    cps = t[np.round(np.linspace(0, hist - 1, n_cp + 1)).astype(int)[1:]] if n_cp > 0 else np.array([])
-    # Seasonal terms never outnumber a quarter of the observed weeks, so a sparse series is not fitted exactly.
-    order = min(YEARLY_ORDER, (n - 2) // 4) if span >= 2 * YEAR_DAYS else 0
+    cps = np.linspace(0, CHANGEPOINT_RANGE, CHANGEPOINTS + 1)[1:]
 
     def design(tt, dd):
         cols = [np.ones_like(tt), tt] + [np.maximum(tt - c, 0.0) for c in cps]
-        out = np.column_stack(cols)
-        return np.hstack([out, _fourier(dd, order)]) if order > 0 else out
+        return np.hstack([np.column_stack(cols), _fourier(dd, YEARLY_ORDER)])
 
     X = design(t, days)
     p = X.shape[1]
     cp_idx = np.arange(2, 2 + len(cps))
     season_idx = np.arange(2 + len(cps), p)
-    beta = np.linalg.lstsq(X, ys, rcond=None)[0]
-    sigma = max(float(np.std(ys - X @ beta)), 1e-3)
+    # The straight line through the series is where the fit begins.
+    beta = np.zeros(p)
+    beta[:2] = np.linalg.lstsq(X[:, :2], ys, rcond=None)[0]
+    beta[cp_idx] = CHANGEPOINT_SCALE
+    sigma = max(float(np.std(ys - X[:, :2] @ beta[:2])), 1e-3)
     for _ in range(20):
         prior = np.zeros(p)
         prior[:2] = 1.0 / 25.0
         # A Laplace prior |delta| / b, as a quadratic bound around the current estimate.
         prior[cp_idx] = 1.0 / (CHANGEPOINT_SCALE * np.maximum(np.abs(beta[cp_idx]), 1e-6))
-        prior[season_idx] = 1.0 / SEASONALITY_SCALE**2
+        # The k-th harmonic is expected to be a k-th as large, so a short history is not bent by fast ones.
+        prior[season_idx] = (np.tile(np.arange(1, YEARLY_ORDER + 1), 2) / SEASONALITY_SCALE) ** 2
         A = X.T @ X / sigma**2 + np.diag(prior)
         new = np.linalg.solve(A, X.T @ ys / sigma**2)
         # Noise from the residuals, less the degrees of freedom the penalised fit used.
@@ -80,40 +76,29 @@ def fit_and_forecast(days: np.ndarray, y: np.ndarray, future_days: np.ndarray, s
             break
         beta = new
     fitted = X @ beta
-    future = design(tf, future_days) @ beta
+    ahead = design(tf, future_days)
+    future = ahead @ beta
+    # What the fit leaves open about its own coefficients; much for a short history, little for a long one.
+    unsure = np.einsum("ij,ij->i", ahead, np.linalg.solve(A, ahead.T).T)
     z = 1.2815515655446004  # the 90th percentile of the standard normal, for an 80% band
-    rng = np.random.default_rng(seed)
-    deltas = beta[cp_idx]
-    mean_delta = float(np.mean(np.abs(deltas))) if len(deltas) else 0.0
-    rate = len(cps)  # changepoints per unit of scaled time in the history
-    steps = tf - 1.0
-    if mean_delta > 0 and len(tf):
-        # Future trend changes: a changepoint at each future point with the history's rate, Laplace-sized.
-        gaps = np.diff(np.concatenate([[0.0], steps]))
-        hit = rng.random((PATHS, len(tf))) < np.minimum(rate * gaps, 1.0)
-        sizes = rng.laplace(0.0, mean_delta, (PATHS, len(tf))) * hit
-        slope_change = np.cumsum(sizes, axis=1)
-        trend_dev = np.cumsum(slope_change * gaps, axis=1)
-    else:
-        trend_dev = np.zeros((PATHS, len(tf)))
-    noise = rng.normal(0.0, sigma, (PATHS, len(tf)))
-    paths = future[None, :] + trend_dev + noise
-    lo_f = np.quantile(paths, (1 - INTERVAL) / 2, axis=0)
-    hi_f = np.quantile(paths, 1 - (1 - INTERVAL) / 2, axis=0)
+    # Changes of mean size b come at the history's rate and bend the trend from then on. One at time u moves the value at
+    # time h by its size times h - u, so together they add rate * 2 b^2 * h^3 / 3 to the variance.
+    size = float(np.mean(np.abs(beta[cp_idx])))
+    spread = np.sqrt(sigma**2 + unsure + len(cps) * 2 * size**2 * (tf - 1.0) ** 3 / 3)
     yhat = np.concatenate([fitted, future]) * scale
-    lower = np.concatenate([fitted - z * sigma, lo_f]) * scale
-    upper = np.concatenate([fitted + z * sigma, hi_f]) * scale
+    lower = np.concatenate([fitted - z * sigma, future - z * spread]) * scale
+    upper = np.concatenate([fitted + z * sigma, future + z * spread]) * scale
     return yhat, np.minimum(lower, yhat), np.maximum(upper, yhat)
 
 
-def _forecast_groups(min_weeks: int, horizon: int):
+def _forecast_groups(min_weeks: int, horizon: int, shift_days: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         if len(pdf) < min_weeks:
             return pd.DataFrame(columns=["city", "metric", "ds", "yhat", "yhat_lower", "yhat_upper"])
         ds = pd.to_datetime(pdf["ds"]).to_numpy()
         days = (ds - ds[0]) / np.timedelta64(1, "D")
-        future_ds = ds[-1] + np.arange(1, horizon + 1) * np.timedelta64(7, "D")
+        future_ds = ds[-1] + (np.arange(1, horizon + 1) * 7 + shift_days) * np.timedelta64(1, "D")
         future_days = (future_ds - ds[0]) / np.timedelta64(1, "D")
         yhat, lo, hi = fit_and_forecast(days.astype(float), pdf["y"].to_numpy(dtype=float), future_days.astype(float))
         all_ds = np.concatenate([ds, future_ds])
@@ -133,10 +118,22 @@ def long_series(series: DataFrame, metrics: list[str]) -> DataFrame:
     )
 
 
-def weekly_forecast(series: DataFrame, metrics: list[str], min_weeks: int, horizon: int = HORIZON_WEEKS) -> DataFrame:
-    """History fit and ``horizon`` future Mondays per city and metric, for cities with at least ``min_weeks`` weeks."""
+def weekly_forecast(series: DataFrame, metrics: list[str], min_weeks: int, horizon: int = HORIZON_WEEKS, shift_days: int = 0) -> DataFrame:
+    """History fit and ``horizon`` future weeks per city and metric, for cities with at least ``min_weeks`` weeks.
+
+    Future weeks are dated by their Mondays, or ``shift_days`` off them.
+    """
     long = long_series(series, metrics).where(F.col("y").isNotNull())
-    return long.groupBy("city", "metric").applyInPandas(_forecast_groups(min_weeks, horizon), FORECAST_SCHEMA)
+    return long.groupBy("city", "metric").applyInPandas(_forecast_groups(min_weeks, horizon, shift_days), FORECAST_SCHEMA)
+
+
+def outlook(series: DataFrame, metrics: list[str], min_weeks: int, horizon: int = HORIZON_WEEKS) -> DataFrame:
+    """The ``horizon`` weekly forecasts after the history, each dated by its week's Sunday and numbered from 1."""
+    last = series.groupBy("city").agg(F.max("week").alias("last"))
+    fitted = weekly_forecast(series, metrics, min_weeks, horizon, shift_days=-1)
+    ahead = fitted.join(last, "city").where(F.col("ds") > F.col("last"))
+    step = ((F.datediff("ds", "last") - 6) / 7 + 1).cast("int").alias("step")
+    return ahead.select("city", "metric", step, "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def forecast_dates(series: DataFrame, min_weeks: int, horizon: int = HORIZON_WEEKS) -> DataFrame:

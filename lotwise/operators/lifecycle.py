@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lotwise.functions import (
     blank_to_null,
     days_between,
+    full_price_from_text,
     minus_seconds,
     number_from_text,
     relative_age_seconds,
@@ -25,6 +26,7 @@ from lotwise.functions import (
     seed_count_from_text,
     seed_price_from_text,
 )
+from lotwise.operators.market import PRICE_FLOOR
 from lotwise.schemas import LISTING_COLUMNS, LISTING_NAMES, SCRAPED_FIELDS
 
 # Texts copied as they are, with '' read as missing.
@@ -46,6 +48,11 @@ def complete_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def runs_with_rows(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The runs that stored any rows. A run without rows says nothing about which listings are gone."""
+    return runs.join(snapshots.select("run_id").distinct(), "run_id", "left_semi")
+
+
 def first_complete_run(runs: DataFrame) -> DataFrame:
     """The complete run with the smallest ``as_of``, as one row of ``run_id`` and ``as_of``."""
     return complete_runs(runs).where(F.col("k") == 1).select("run_id", "as_of")
@@ -53,7 +60,7 @@ def first_complete_run(runs: DataFrame) -> DataFrame:
 
 def snapshot_of(snapshots: DataFrame, run: DataFrame) -> DataFrame:
     """The raw rows of the run(s) in ``run``, with the run's ``as_of``."""
-    return snapshots.drop("as_of").join(F.broadcast(run.select("run_id", "as_of")), "run_id")
+    return snapshots.drop("as_of").join(run.select("run_id", "as_of"), "run_id")
 
 
 def first_per_listing(raw: DataFrame, keys: tuple[str, ...] = ("run_id",)) -> DataFrame:
@@ -74,17 +81,20 @@ def _typed(cols: dict[str, Column]) -> list[Column]:
     return [cols[n].cast(t).alias(n) for n, t in LISTING_COLUMNS]
 
 
-def clean_snapshot(first_rows: DataFrame, as_of: Column | str = "as_of", keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_snapshot(
+    first_rows: DataFrame, as_of: Column | str = "as_of", keep: tuple[str, ...] = (), scale_units: bool = False
+) -> DataFrame:
     """Typed listing rows from one raw row per listing: numbers parsed, posting time from the relative age.
 
     ``date_posted = as_of - age(last_updated)``; status and days to sell are null; colour and body type are dropped.
-    Columns in ``keep`` (such as ``run_id``) are carried in front.
+    Columns in ``keep`` (such as ``run_id``) are carried in front. With ``scale_units`` a price counts in full, '28.5 lacs'
+    as 2,850,000; by default its unit word is dropped.
     """
     as_of = F.col(as_of) if isinstance(as_of, str) else as_of
     cols = {n: blank_to_null(n) for n in TEXT_FIELDS}
     cols.update(
         listing_id=F.col("listing_id"),
-        price=number_from_text("price"),
+        price=full_price_from_text("price") if scale_units else number_from_text("price"),
         mileage=number_from_text("mileage"),
         engine=number_from_text("engine"),
         year=F.col("year").try_cast("int"),
@@ -192,13 +202,13 @@ def validate_runs(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def replay_history(master: DataFrame, runs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Every complete run's diff from a starting state, as if the daily step had run once per run in order.
+    """The diff of every complete run with rows from a starting state, as if the daily step had run once per run in order.
 
     Returns ``run_id, as_of, k`` and the thirteen listing columns per (run, listing): ``new`` and ``present`` rows carry
     the run's cleaned values, ``sold`` rows the state row that was sold.
     """
-    numbered = complete_runs(runs)
-    raw = snapshots.drop("as_of").join(F.broadcast(numbered), "run_id")
+    numbered = complete_runs(runs_with_rows(runs, snapshots))
+    raw = snapshots.drop("as_of").join(numbered, "run_id")
     first = first_per_listing(raw.select("k", "run_id", "as_of", "listing_id", "pos", *[f for f in SCRAPED_FIELDS if f != "listing_id"]), keys=("k", "run_id", "as_of"))
     seen = clean_snapshot(first, "as_of", keep=("k",))
     start = master.select(F.lit(0).alias("k"), *[F.col(n).cast(t).alias(n) for n, t in LISTING_COLUMNS])
@@ -232,7 +242,7 @@ def replay_history(master: DataFrame, runs: DataFrame, snapshots: DataFrame) ->
         F.lit("sold").alias("status"),
         F.lit(None).cast("double").alias("time_to_sell"),
     )
-    out = live.unionByName(gone).join(F.broadcast(numbered), "k")
+    out = live.unionByName(gone).join(numbered, "k")
     tts = F.when(F.col("status") == "sold", round_half_even(days_between(F.col("as_of"), F.col("date_posted")), 2))
     return out.select("run_id", "as_of", "k", *[(tts if n == "time_to_sell" else F.col(n)).cast(t).alias(n) for n, t in LISTING_COLUMNS])
 
@@ -251,11 +261,11 @@ def status_counts(history: DataFrame, runs: DataFrame) -> DataFrame:
 
 def presence_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     """Each unbroken stretch of complete runs in which a listing was seen, and the run where it vanished."""
-    numbered = complete_runs(runs)
+    numbered = complete_runs(runs_with_rows(runs, snapshots))
     seen = (
         snapshots.select("run_id", F.col("listing_id").cast("string").try_cast("bigint").alias("listing_id"))
         .where(F.col("listing_id").isNotNull())
-        .join(F.broadcast(numbered.select("run_id", "k")), "run_id")
+        .join(numbered.select("run_id", "k"), "run_id")
         .select("listing_id", "k")
         .distinct()
     )
@@ -264,9 +274,9 @@ def presence_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
         F.min("k").alias("k0"), F.max("k").alias("k1"), F.count(F.lit(1)).cast("int").alias("runs")
     )
     ids = numbered.select("k", "run_id")
-    first = F.broadcast(ids.withColumnsRenamed({"k": "k0", "run_id": "first_run_id"}))
-    last = F.broadcast(ids.withColumnsRenamed({"k": "k1", "run_id": "last_run_id"}))
-    ended = F.broadcast(ids.withColumnsRenamed({"k": "k2", "run_id": "ended_run_id"}))
+    first = ids.withColumnsRenamed({"k": "k0", "run_id": "first_run_id"})
+    last = ids.withColumnsRenamed({"k": "k1", "run_id": "last_run_id"})
+    ended = ids.withColumnsRenamed({"k": "k2", "run_id": "ended_run_id"})
     return (
         islands.join(first, "k0")
         .join(last, "k1")
@@ -274,3 +284,32 @@ def presence_runs(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
         .join(ended, "k2", "left")
         .select("listing_id", "first_run_id", "last_run_id", "runs", "ended_run_id")
     )
+
+
+def full_prices(snapshots: DataFrame) -> DataFrame:
+    """Each listing's price in each run that shows one, in rupees: the row with the smallest ``pos`` counts."""
+    key = F.col("listing_id").cast("string").try_cast("bigint").alias("listing_id")
+    first = snapshots.groupBy("run_id", "as_of", key).agg(F.min_by("price", "pos").alias("text"))
+    priced = first.select("listing_id", "run_id", "as_of", full_price_from_text("text").alias("price"))
+    return priced.where("listing_id is not null and price is not null")
+
+
+def price_changes(prices: DataFrame) -> DataFrame:
+    """The runs in which a listing's price differs from the one before, with both prices and the relative change."""
+    before = F.lag("price").over(Window.partitionBy("listing_id").orderBy("as_of", "run_id"))
+    changed = prices.withColumn("old_price", before).where(F.col("old_price") != F.col("price"))
+    change = F.when(F.col("old_price") != 0, F.col("price") / F.col("old_price") - 1)
+    return changed.select("listing_id", "run_id", "as_of", "old_price", F.col("price").alias("new_price"), change.alias("change"))
+
+
+def repair_prices(listings: DataFrame, prices: DataFrame, floor: float = PRICE_FLOOR) -> DataFrame:
+    """``listings`` with each price that is missing or not above ``floor`` replaced by the listing's first price above it.
+
+    Where no run shows such a price the stored one stays.
+    """
+    found = prices.where(F.col("price") > floor).groupBy("listing_id").agg(
+        F.min_by("price", F.struct("as_of", "run_id")).alias("_found")
+    )
+    good = (F.col("price") > floor) & ~F.isnan("price")
+    price = F.when(good, F.col("price")).otherwise(F.coalesce("_found", "price"))
+    return listings.join(found, "listing_id", "left").withColumn("price", price).select(*listings.columns)

@@ -18,6 +18,11 @@ def weekly_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.weekly_forecast(weekly_price_series(spark, data_dir), ["avg_price"], min_weeks=10)
 
 
+def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next twelve weekly listing counts and mean prices per city, dated by Sundays."""
+    return forecast.outlook(weekly_market_series(spark, data_dir), ["listings", "avg_price"], min_weeks=8)
+
+
 def forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve forecast Mondays after each city's last observed week."""
     return forecast.forecast_dates(weekly_market_series(spark, data_dir), min_weeks=8)

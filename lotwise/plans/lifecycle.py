@@ -88,7 +88,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = N
     root = out_dir or job_dir(spark, "insert_if_absent")
     table = stored_listings(spark, data_dir, f"{root}/car_listings")
     diff = snapshot_diff(spark, data_dir)
-    sinks.insert_if_absent(table, diff, "listing_id", part="diff", not_null=["date_posted"])
+    sinks.insert_if_absent(table, diff, "listing_id", not_null=["date_posted"])
     return table.read().select(*STORED_LISTING_NAMES)
 
 
@@ -105,8 +105,13 @@ def ntz_literal(ts) -> "F.Column":
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def as_of_stamp() -> "F.Column":
+    """A row's snapshot time as the name of its state's folder, to the microsecond."""
+    return F.date_format("as_of", "yyyyMMdd'T'HHmmssSSSSSS")
+
+
 def _stamp(ts) -> str:
-    return ts.strftime("%Y%m%dT%H%M%S")
+    return ts.strftime("%Y%m%dT%H%M%S%f")
 
 
 def advance_state(
@@ -141,7 +146,7 @@ def advance_state(
     diff_path = f"{out_dir}/diff/as_of={stamp}"
     lc.snapshot_diff(state, cleaned, as_of).write.mode("overwrite").parquet(diff_path)
     diff = spark.read.parquet(diff_path)
-    sinks.insert_if_absent(store, diff, "listing_id", part=f"run_{run['run_id']}", not_null=["date_posted"])
+    sinks.insert_if_absent(store, diff, "listing_id", not_null=["date_posted"])
     lc.next_state(diff).write.mode("overwrite").parquet(state_path)
     return spark.read.parquet(state_path)
 
@@ -179,13 +184,45 @@ def snapshot_history_replay(spark: SparkSession, data_dir: str, out_dir: str | N
     root = out_dir or job_dir(spark, "snapshot_history_replay")
     history(spark, data_dir).write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/history")
     written = spark.read.parquet(f"{root}/history")
-    states = written.where(F.col("status").isin("new", "present")).select(
-        F.date_format("as_of", "yyyyMMdd'T'HHmmss").alias("as_of"), *LISTING_NAMES
-    )
+    states = written.where(F.col("status").isin("new", "present")).select(as_of_stamp().alias("as_of"), *LISTING_NAMES)
     states.write.mode("overwrite").partitionBy("as_of").parquet(f"{root}/state")
     return written.select(F.col("run_id").cast("bigint").alias("run_id"), "listing_id", "status", "date_posted", "time_to_sell")
 
 
+def listing_table_catch_up(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, most_runs: int | None = None
+) -> DataFrame:
+    """The stored listing table after every complete crawl run that was not yet applied, oldest first.
+
+    Goes on from the last state under ``out_dir``, or from the stored starting state, and takes at most ``most_runs`` runs
+    when given. All runs are replayed in one pass; a listing's latest row with a posting time is what writing run after run
+    would leave in the table. The state after each run is written under its ``as_of``. The mark of a run is set last, so a
+    call that failed half-way is repeated whole and changes nothing twice.
+    """
+    root = out_dir or job_dir(spark, "listing_table_catch_up")
+    store, snapshots = stored_listings(spark, data_dir, f"{root}/car_listings"), _snapshots(spark, data_dir)
+    done = [d.removeprefix("as_of=") for d in sinks.child_dirs(spark, f"{root}/applied")]
+    state = _master(spark, data_dir)
+    todo = lc.complete_runs(lc.runs_with_rows(_runs(spark, data_dir), snapshots)).withColumn("stamp", as_of_stamp()).orderBy("k")
+    if done:
+        state = spark.read.parquet(f"{root}/state/as_of={max(done)}").select(*LISTING_NAMES)
+        todo = todo.where(F.col("stamp") > max(done))
+    runs = (todo.limit(most_runs) if most_runs else todo).collect()  # one row per crawl
+    if runs:
+        chosen = _runs(spark, data_dir).where(F.col("run_id").isin([r["run_id"] for r in runs]))
+        path = f"{root}/history/until={runs[-1]['stamp']}"
+        lc.replay_history(state, chosen, snapshots).write.mode("overwrite").parquet(path)
+        history = spark.read.parquet(path)
+        accepted, _ = sinks.reject_missing(history, ["date_posted"])
+        latest = accepted.groupBy("listing_id").agg(F.max_by(F.struct(*LISTING_NAMES), "k").alias("row")).select("row.*")
+        sinks.upsert(store, latest, "listing_id", not_null=["date_posted"], keep=["cost_basis"])
+        states = history.where(F.col("status") != "sold").select(as_of_stamp().alias("as_of"), *LISTING_NAMES)
+        states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(f"{root}/state")
+        for r in runs:
+            sinks.touch(spark, f"{root}/applied/as_of={r['stamp']}/_DONE")
+    return store.read().select(*STORED_LISTING_NAMES)
+
+
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, present and sold counts per complete run of the replayed history."""
     return lc.status_counts(history(spark, data_dir), _runs(spark, data_dir))
@@ -202,6 +239,17 @@ def listing_presence_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.presence_runs(_snapshots(spark, data_dir), _runs(spark, data_dir))
 
 
+def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a listing's asking price over all crawl runs, partial ones included, read at full value."""
+    return lc.price_changes(lc.full_prices(_snapshots(spark, data_dir)))
+
+
+def stored_price_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored listings, with prices that lost their unit word read again from the crawled texts."""
+    stored = read_table(spark, data_dir, "car_listings").select(*STORED_LISTING_NAMES)
+    return lc.repair_prices(stored, lc.full_prices(_snapshots(spark, data_dir)))
+
+
 # SQL restatements over the tables. The number and age rules are written out once and reused.
 _NUM = "CASE WHEN regexp_full_match(regexp_replace({c}, '[^0-9.]', '', 'g'), '[0-9]+\\.?[0-9]*|\\.[0-9]+') THEN CAST(regexp_replace({c}, '[^0-9.]', '', 'g') AS DOUBLE) END"
 _SEED_PRICE = "CASE WHEN regexp_full_match(regexp_replace({c}, '[^0-9.\\-]', '', 'g'), '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST(regexp_replace({c}, '[^0-9.\\-]', '', 'g') AS DOUBLE) END"

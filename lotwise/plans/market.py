@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import inventory, market, pricing
 from lotwise.session import job_dir
-from lotwise.sources.sinks import read_csv, write_csv
+from lotwise.sources.sinks import write_csv
 from lotwise.sources.tables import read_table
 
 # The hash that fills missing days to sell, in SQL: ((id mod 2^31) * 2654435761) mod 2^32.
@@ -265,17 +265,11 @@ SELECT listing_id, title, price AS original_price, CAST(m AS DOUBLE) AS markdown
 FROM r, m
 """
 
-BEST_MARKDOWN_SCHEMA = (
-    "listing_id BIGINT, title STRING, original_price DOUBLE, markdown DOUBLE, new_price DOUBLE, "
-    "simulated_sell_time DOUBLE, profit DOUBLE, margin DOUBLE"
-)
-
-
 def best_markdown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The best-margin markdown per model that sells within thirty days, saved as CSV and read back from it."""
+    """The best-margin markdown per model that sells within thirty days, also saved as CSV."""
     best = pricing.best_markdown(pricing.markdown_scenarios(listings(spark, data_dir)))
-    path = write_csv(best, f"{out_dir or job_dir(spark, 'best_markdown')}/best_markdown")
-    return read_csv(spark, path, BEST_MARKDOWN_SCHEMA)
+    write_csv(best, f"{out_dir or job_dir(spark, 'best_markdown')}/best_markdown")
+    return best
 
 
 BEST_MARKDOWN_SQL = f"""

@@ -1,7 +1,7 @@
 """Model jobs: market segments by k-means and the days-to-sell forest with the markdown optimiser built on it.
 
 Training saves the whole pipeline (feature encoding and forest) under the session's shared root; scoring jobs load
-the newest saved model of the same data folder and train one first when none exists.
+the newest saved model of the same data and train one first when none exists.
 """
 
 from __future__ import annotations
@@ -47,24 +47,30 @@ FROM r
 
 def _clusters(spark: SparkSession, data_dir: str, floor: float | None, seed: int) -> DataFrame:
     points = _points(spark, data_dir, floor)
-    return segments.kmeans(points, ["price_z", "engine_z"], k=5, seed=seed, order_by="price")
+    return segments.assign_clusters(points, ["price_z", "engine_z"], k=5, seed=seed, order_by="price")
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five market clusters of the clusterable listings, numbered by ascending mean price."""
-    return _clusters(spark, data_dir, segments.PRICE_FLOOR, seed=42)
+    return _clusters(spark, data_dir, segments.PRICE_FLOOR, seed=42).select("listing_id", "cluster")
+
+
+def feature_choice_clusters(
+    spark: SparkSession, data_dir: str, features: tuple[str, ...] = ("price", "engine", "city", "transmission")
+) -> DataFrame:
+    """Five market clusters by a free choice of features, texts such as the city included."""
+    points, names = segments.chosen_features(clusterable(spark, data_dir), list(features))
+    return segments.kmeans(points, names)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, means, top fuel and city, and a name for each of the five clusters."""
-    members = listings(spark, data_dir).join(kmeans_clusters(spark, data_dir), "listing_id")
-    return segments.cluster_profile(members)
+    return segments.cluster_profile(_clusters(spark, data_dir, segments.PRICE_FLOOR, seed=42))
 
 
 def dashboard_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clusters over all complete rows, no price floor, with plain means and the top fuel."""
-    members = clusterable(spark, data_dir, floor=None).join(_clusters(spark, data_dir, None, seed=0), "listing_id")
-    return segments.plain_profile(members)
+    return segments.plain_profile(_clusters(spark, data_dir, None, seed=0))
 
 
 def sample_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +113,10 @@ WHERE price > 100000 AND NOT isnan(price) AND engine IS NOT NULL AND NOT isnan(e
 
 
 def _model_home(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Where the model of this data is kept. The name is a checksum of the model rows, so changed rows get a new model."""
+    rows = model_rows(spark, data_dir)
+    content = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    digest = hashlib.sha1(repr(tuple(content)).encode()).hexdigest()[:16]
     return f"{job_dir(spark, 'days_to_sell_model', fresh=False)}/{digest}"
 
 

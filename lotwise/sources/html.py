@@ -32,11 +32,13 @@ class Node:
         return all(n in mine for n in names)
 
     def elements(self):
-        """Descendant elements in document order."""
-        for child in self.children:
+        """Descendant elements in document order, however deeply they are nested."""
+        waiting = self.children[::-1]
+        while waiting:
+            child = waiting.pop()
             if isinstance(child, Node):
                 yield child
-                yield from child.elements()
+                waiting += child.children[::-1]
 
     def find_all(self, tag: str | None = None, classes: tuple[str, ...] = (), **attrs):
         for el in self.elements():
@@ -52,13 +54,14 @@ class Node:
         return next(self.find_all(tag, classes, **attrs), None)
 
     def strings(self):
-        """Text nodes below this element, in document order."""
-        for child in self.children:
-            if isinstance(child, Node):
-                if child.tag not in ("script", "style"):
-                    yield from child.strings()
-            else:
+        """Text nodes below this element, in document order, without scripts and styles."""
+        waiting = self.children[::-1]
+        while waiting:
+            child = waiting.pop()
+            if not isinstance(child, Node):
                 yield child
+            elif child.tag not in ("script", "style"):
+                waiting += child.children[::-1]
 
     def text(self, sep: str = "") -> str:
         """Text nodes, each stripped, empty ones dropped, joined with ``sep``."""
@@ -167,6 +170,14 @@ def _inside(node: Node, container: Node) -> bool:
     return False
 
 
+def _resolve(base_url: str, href: str | None) -> str | None:
+    """The absolute address of a link; None without one, or where it is malformed."""
+    try:
+        return urljoin(base_url, href) if href is not None else None
+    except ValueError:
+        return None
+
+
 def anchors(html: str | None, base_url: str) -> list[dict]:
     """Every ``a`` element of a page in document order, with its resolved url and the context the jobs filter on.
 
@@ -184,7 +195,7 @@ def anchors(html: str | None, base_url: str) -> list[dict]:
             {
                 "pos": pos,
                 "href": href,
-                "url": urljoin(base_url, href) if href is not None else None,
+                "url": _resolve(base_url, href),
                 "title": a.attrs.get("title"),
                 "rel": a.attrs.get("rel"),
                 "in_browse": in_browse,

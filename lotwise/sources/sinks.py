@@ -7,10 +7,15 @@ changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+# Texts keep their outer white space and line breaks on the way to a CSV file and back.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_csv(df: DataFrame, path: str, partitions: int | None = None, null_value: str | None = None) -> str:
     """Write ``df`` as CSV with a header, UTF-8, replacing ``path``; returns ``path``.
@@ -19,7 +24,7 @@ def write_csv(df: DataFrame, path: str, partitions: int | None = None, null_valu
     with the same ``null_value`` tells the two apart.
     """
     out = df.coalesce(partitions) if partitions else df
-    writer = out.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer = out.write.mode("overwrite").options(**_CSV)
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.csv(path)
@@ -31,7 +36,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, null_value: str | None
 
     Without ``null_value`` an empty field reads as null, quoted or not; with it, only that text is null.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.options(**_CSV, multiLine=True)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.schema(schema).csv(path)
@@ -82,9 +87,9 @@ class VersionedTable:
     """A Parquet table kept as numbered versions under ``root``, optionally starting from a read-only base table.
 
     Version ``v`` is the folder ``root/v=<v>``: its part folders, plus the base table when the version was started
-    from it (marker ``_BASE``). A version counts once its ``_COMMITTED`` marker exists. Appends add a named part to the
-    current version (rewriting a part of the same name, so a retried append is harmless); :meth:`replace` writes a new
-    version, so a version that is being read is never overwritten. One writer at a time is assumed.
+    from it (marker ``_BASE``). A version counts once its ``_COMMITTED`` marker exists. Appends add a part to the current
+    version, which counts once Spark has marked it as written; :meth:`replace` writes a new version, so a version that is
+    being read is never overwritten. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_path: str | None = None, schema: str | None = None):
@@ -135,29 +140,24 @@ class VersionedTable:
             return self._base()
         folder = f"{self.root}/v={v}"
         base = self._base()
-        frames = [base] if self._exists(f"{folder}/_BASE") else []
-        for name in self._children(folder):
-            if name.startswith("part="):
-                frames.append(self.spark.read.schema(base.schema).parquet(f"{folder}/{name}"))
-        if not frames:
-            return base.limit(0)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        parts = [f"{folder}/{n}" for n in self._children(folder) if n.startswith("part=") and self._exists(f"{folder}/{n}/_SUCCESS")]
+        stored = self.spark.read.schema(base.schema).parquet(*parts) if parts else base.limit(0)
+        return base.unionByName(stored) if self._exists(f"{folder}/_BASE") else stored
 
     def has_part(self, part: str) -> bool:
         """Whether part ``part`` of the current version was written completely."""
         v = self.current()
         return v is not None and self._exists(f"{self.root}/v={v}/part={part}/_SUCCESS")
 
-    def append(self, rows: DataFrame, part: str) -> bool:
-        """Add ``rows`` as part ``part`` of the current version; returns False if that part was already written.
+    def append(self, rows: DataFrame, part: str | None = None) -> bool:
+        """Add ``rows`` to the current version as a part of their own.
 
-        A retry after a failed write rewrites the incomplete part; a finished part is never written again.
+        With a name, ``part``, the same rows can be sent again: a part that was written completely is not written a second
+        time, and False is returned. So a name must stand for the rows themselves, not for where they come from.
         """
-        if self.has_part(part):
+        if part is not None and self.has_part(part):
             return False
+        part = part or uuid.uuid4().hex
         v = self.current()
         if v is None:
             v = 0
@@ -176,19 +176,17 @@ class VersionedTable:
         return v
 
 
-def insert_if_absent(table: VersionedTable, rows: DataFrame, key: str, part: str, not_null: list[str]) -> DataFrame:
+def insert_if_absent(table: VersionedTable, rows: DataFrame, key: str, not_null: list[str]) -> DataFrame:
     """Append the rows whose ``key`` the table lacks; stored rows win and refused rows are returned.
 
     Rows with a null in ``not_null`` are refused first. Within ``rows`` the key must already be unique. Writing the
     same rows again adds nothing, because they are then present.
     """
     ok, refused = reject_missing(rows, not_null)
-    if table.has_part(part):
-        return refused
     stored = table.read()
     fresh = ok.join(stored.select(key), key, "left_anti")
     fresh = fresh.select(*[(F.col(c) if c in fresh.columns else F.lit(None)).cast(t).alias(c) for c, t in stored.dtypes])
-    table.append(fresh, part)
+    table.append(fresh)
     return refused
 
 

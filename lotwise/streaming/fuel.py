@@ -1,8 +1,8 @@
 """The fuel price table kept current as fuel pages arrive.
 
-The archive is cleaned and stored first, as its own keyed part. Each micro-batch of pages then adds one archive row
+The archive is cleaned and stored first. Each micro-batch of pages then adds one archive row
 per page carrying the price table and inserts the effective dates the table lacks, the earliest page of a date winning.
-Inserts are keyed by the batch id, and existing dates are kept, so a batch replayed after a restart adds nothing.
+Existing dates are kept, so a batch replayed after a restart adds nothing.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def seed_from_archive(spark: SparkSession, archive: DataFrame, out_dir: str) ->
     cleaned = ordered.select("_seq", feeds.effective_date("effective_date").alias("effective_date"),
                              "premier_euro_5", "hi_cetane_diesel_euro_5")
     sinks.insert_if_absent(price_table(spark, out_dir), _first_per_date(cleaned, ["_seq"]), "effective_date",
-                           part="archive", not_null=["effective_date"])
+                           not_null=["effective_date"])
 
 
 def _apply_batch(out_dir: str):
@@ -47,7 +47,7 @@ def _apply_batch(out_dir: str):
         cleaned = rows.select("fetched_at", "page_id", feeds.effective_date("effective_date").alias("effective_date"),
                               "premier_euro_5", "hi_cetane_diesel_euro_5")
         sinks.insert_if_absent(price_table(spark, out_dir), _first_per_date(cleaned, ["fetched_at", "page_id"]),
-                               "effective_date", part=f"batch_{batch_id}", not_null=["effective_date"])
+                               "effective_date", not_null=["effective_date"])
 
     return apply
 

@@ -1,11 +1,9 @@
 """The listing state maintained continuously as crawl snapshots land.
 
-Each micro-batch of snapshot rows is first staged under its batch id (rewritten, never duplicated, if the batch is
-replayed after a restart). Then every complete run that is newer than the current state and has settled (the stream
-has seen page stores at least ``settle`` after the run's snapshot time, since pages can be stored late) is applied, in
-``as_of`` order, in one window-based replay over the staged rows. Each run's state is written under its ``as_of``,
-and a progress marker names the newest applied run; a run not newer than it is refused. When the input is exhausted,
-:func:`stream_state` applies the complete runs that were still settling.
+Each micro-batch of snapshot rows is first staged under its batch id, by run (rewritten, never duplicated, if the batch is
+replayed after a restart). Then the states are brought up to date from the oldest complete run that got rows or was not
+applied yet: the replay starts from the state before that run, and each run's state is written under its ``as_of``. So a
+run's rows count whenever they arrive, however late and in however many pieces, and runs apply in ``as_of`` order.
 """
 
 from __future__ import annotations
@@ -24,7 +22,7 @@ SNAPSHOT_SCHEMA = (
     "title STRING, price STRING, color STRING, year STRING, mileage STRING, fuel STRING, engine STRING, "
     "transmission STRING, city STRING, last_updated STRING"
 )
-STAMP = "%Y%m%dT%H%M%S"
+STAMP = "%Y%m%dT%H%M%S%f"
 
 
 class StateStore:
@@ -41,68 +39,64 @@ class StateStore:
         return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.out_dir}/staged")
 
     def stage(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.out_dir}/staged/batch={batch_id}")
+        batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{self.out_dir}/staged/batch={batch_id}")
+
+    def run_ids(self, batch_id: int) -> set[int]:
+        """The runs that a staged batch has rows of."""
+        names = sinks.child_dirs(self.spark, f"{self.out_dir}/staged/batch={batch_id}")
+        return {int(n[7:]) for n in names if n.startswith("run_id=") and n[7:].isdigit()}
+
+    def _marks(self) -> list[dt.datetime]:
+        marks = sinks.child_dirs(self.spark, f"{self.out_dir}/progress")
+        return sorted(dt.datetime.strptime(m[6:], STAMP) for m in marks if m.startswith("as_of="))
 
     def applied(self) -> dt.datetime | None:
         """``as_of`` of the newest applied run, or None while the state is the starting one."""
-        marks = [m for m in sinks.child_dirs(self.spark, f"{self.out_dir}/progress") if m.startswith("as_of=")]
-        return max((dt.datetime.strptime(m[6:], STAMP) for m in marks), default=None)
+        return max(self._marks(), default=None)
 
-    def state(self) -> DataFrame:
-        last = self.applied()
-        if last is None:
+    def state(self, before: dt.datetime | None = None) -> DataFrame:
+        """The newest state, or the one that a run at ``before`` starts from."""
+        marks = [m for m in self._marks() if before is None or m < before]
+        if not marks:
             return self.master.select(*[F.col(n).cast(t).alias(n) for n, t in LISTING_COLUMNS])
-        path = f"{self.out_dir}/state/as_of={last.strftime(STAMP)}"
-        return self.spark.read.parquet(path).select(*LISTING_NAMES)
-
-    def apply(self, runs: DataFrame, settled_before: dt.datetime | None) -> list:
-        """Apply the complete runs newer than the state (and, if given, with ``as_of`` before ``settled_before``)."""
-        staged = self.staged()
-        present = staged.select("run_id").distinct()
-        candidates = runs.where(F.col("outcome") == "complete").join(present, "run_id", "left_semi")
-        last = self.applied()
-        if last is not None:
-            candidates = candidates.where(F.col("as_of") > F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz"))
-        if settled_before is not None:
-            candidates = candidates.where(F.col("as_of") < F.lit(settled_before.isoformat(sep=" ")).cast("timestamp_ntz"))
-        chosen = candidates.select("run_id", "as_of", "outcome").orderBy("as_of", "run_id").collect()
-        if not chosen:
+        return self.spark.read.parquet(f"{self.out_dir}/state/as_of={marks[-1].strftime(STAMP)}").select(*LISTING_NAMES)
+
+    def apply(self, runs: DataFrame, landed: set[int] = frozenset()) -> list[int]:
+        """Apply the complete runs from the oldest one that is new or in ``landed``; returns the ids of those applied."""
+        staged, marks = self.staged(), set(self._marks())
+        known = lc.complete_runs(lc.runs_with_rows(runs, staged)).orderBy("k").collect()  # one row per crawl
+        first = next((r["k"] for r in known if r["as_of"] not in marks or r["run_id"] in landed), None)
+        if first is None:
             return []
-        todo = self.spark.createDataFrame([tuple(r) for r in chosen], "run_id BIGINT, as_of TIMESTAMP_NTZ, outcome STRING")
-        history = lc.replay_history(self.state(), todo, staged)
+        chosen = known[first - 1 :]
+        ids = [r["run_id"] for r in chosen]
+        todo = runs.where(F.col("run_id").isin(ids))
+        history = lc.replay_history(self.state(before=chosen[0]["as_of"]), todo, staged.where(F.col("run_id").isin(ids)))
         states = history.where(F.col("status").isin("new", "present")).select(
-            F.date_format("as_of", "yyyyMMdd'T'HHmmss").alias("as_of"), *LISTING_NAMES
+            F.date_format("as_of", "yyyyMMdd'T'HHmmssSSSSSS").alias("as_of"), *LISTING_NAMES
         )
         states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(
             f"{self.out_dir}/state"
         )
         for r in chosen:
-            if not sinks.path_exists(self.spark, f"{self.out_dir}/state/as_of={r['as_of'].strftime(STAMP)}"):
-                # A run whose every listing was sold leaves an empty state.
-                self.spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in LISTING_COLUMNS)).write.mode(
-                    "overwrite").parquet(f"{self.out_dir}/state/as_of={r['as_of'].strftime(STAMP)}")
-        sinks.touch(self.spark, f"{self.out_dir}/progress/as_of={chosen[-1]['as_of'].strftime(STAMP)}/_DONE")
-        return [r["run_id"] for r in chosen]
+            stamp = r["as_of"].strftime(STAMP)
+            if not sinks.path_exists(self.spark, f"{self.out_dir}/state/as_of={stamp}"):
+                # A run whose rows all lack a readable id leaves an empty state.
+                self.master.select(*LISTING_NAMES).limit(0).write.mode("overwrite").parquet(f"{self.out_dir}/state/as_of={stamp}")
+            sinks.touch(self.spark, f"{self.out_dir}/progress/as_of={stamp}/_DONE")
+        return ids
 
 
-def _on_batch(store: StateStore, runs: DataFrame, settle: dt.timedelta):
+def _on_batch(store: StateStore, runs: DataFrame):
     def apply(batch: DataFrame, batch_id: int) -> None:
         store.stage(batch, batch_id)
-        seen = store.staged().agg(F.max("fetched_at")).first()[0]
-        if seen is not None:
-            store.apply(runs, settled_before=seen - settle)
+        store.apply(runs, store.run_ids(batch_id))
 
     return apply
 
 
 def stream_state(
-    spark: SparkSession,
-    source: str,
-    runs: DataFrame,
-    master: DataFrame,
-    out_dir: str,
-    settle: dt.timedelta = dt.timedelta(days=2),
-    max_files: int | None = None,
+    spark: SparkSession, source: str, runs: DataFrame, master: DataFrame, out_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Take every snapshot file not yet processed, apply the complete runs, and return the newest state."""
     store = StateStore(spark, out_dir, master)
@@ -110,9 +104,9 @@ def stream_state(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     query = (
-        reader.parquet(source).writeStream.foreachBatch(_on_batch(store, runs, settle))
+        reader.parquet(source).writeStream.foreachBatch(_on_batch(store, runs))
         .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    store.apply(runs, settled_before=None)
+    store.apply(runs)  # runs whose rows came before their outcome
     return store.state()

@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from lotwise.plans import feeds, lifecycle, pages
+from lotwise.operators import lifecycle as lc
+from lotwise.plans import feeds, flow, lifecycle, pages
+from lotwise.schemas import STORED_LISTING_NAMES
+from lotwise.sources import sinks
 from lotwise.streaming import fuel, snapshots
 from lotwise.streaming import pages as page_stream
 
@@ -81,16 +85,35 @@ def test_snapshot_stream_ends_with_the_replayed_state_across_a_restart(spark, da
     assert states == history.select("k").distinct().count()
 
 
-def test_daily_flow_runs_the_feeds_on_their_days(spark, data_root, scratch):
-    import datetime as dt
+def test_snapshot_stream_takes_runs_in_pieces_and_rows_that_land_late(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    table = pq.read_table(f"{data_dir}/listing_snapshots.parquet")
+    runs = spark.read.parquet(f"{data_dir}/crawl_runs.parquet")
+    master = spark.read.parquet(f"{data_dir}/master_state.parquet")
+    ids = [r["run_id"] for r in lc.complete_runs(runs).orderBy("k").limit(6).collect()]
+    runs = runs.where(F.col("run_id").isin(ids))
+    table = table.filter(pc.is_in(table["run_id"], pa.array(ids)))
+    number = pa.array(range(table.num_rows))
+    # The second run lands half now and half at the very end; the others are split over two calls.
+    late = pc.and_(pc.equal(table["run_id"], ids[1]), pc.greater(pc.bit_wise_and(number, 1), 0))
+    early = pc.and_(pc.invert(late), pc.less(number, table.num_rows // 2))
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for name, rows in (("a", early), ("b", pc.invert(pc.or_(late, early))), ("c", late)):
+        _land(table.filter(rows), landing, name)
+        state = snapshots.stream_state(spark, landing, runs, master, out)
+    history = lc.replay_history(master, runs, spark.read.parquet(f"{data_dir}/listing_snapshots.parquet"))
+    last = history.agg(F.max("k")).first()[0]
+    final = history.where((F.col("k") == last) & F.col("status").isin("new", "present")).select(*state.columns)
+    assert state.exceptAll(final).count() == 0 and final.exceptAll(state).count() == 0 < final.count()
 
-    from lotwise.plans import flow
 
+def test_daily_flow_goes_on_from_the_day_before(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.001"
-    plain = {r["step"]: r for r in flow.daily_flow(spark, data_dir, out_dir=f"{scratch}/a").collect()}
-    assert plain["daily_listing_ingest"]["rows"] > 0 and plain["forest_training"]["rows"] > 0
-    assert not plain["fuel_price_ingest"]["due"] and not plain["registration_ingest"]["due"]
-    new_year = {r["step"]: r for r in flow.daily_flow(spark, data_dir, day=dt.date(2026, 1, 1), out_dir=f"{scratch}/b").collect()}
-    assert new_year["registration_ingest"]["rows"] > 0 and new_year["production_pdf_ingest"]["rows"] > 0
-    fourteenth = {r["step"]: r for r in flow.daily_flow(spark, data_dir, day=dt.date(2025, 3, 14), out_dir=f"{scratch}/c").collect()}
-    assert fourteenth["fuel_price_ingest"]["due"] and fourteenth["fuel_price_ingest"]["rows"] > 0
+    first = {r["step"]: r["rows"] for r in flow.daily_flow(spark, data_dir, f"{scratch}/out", due=["registrations"]).collect()}
+    assert set(first) == {*flow.ANALYSES, "registrations"} and min(first.values()) > 0
+    flow.daily_flow(spark, data_dir, f"{scratch}/out", due=[])
+    listings = f"{scratch}/out/market/listings"
+    assert len(sinks.child_dirs(spark, f"{listings}/applied")) == 2
+    one_by_one = lifecycle.stored_listings(spark, data_dir, f"{listings}/car_listings").read().select(*STORED_LISTING_NAMES)
+    at_once = lifecycle.listing_table_catch_up(spark, data_dir, f"{scratch}/other", most_runs=2)
+    assert one_by_one.exceptAll(at_once).count() == 0 and at_once.exceptAll(one_by_one).count() == 0
