@@ -1,9 +1,8 @@
-"""Readers for the stored tables and for CSV files written by the jobs."""
+"""Readers for the stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,28 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_csv_strings(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A CSV file with a header, every column as text, header names trimmed; a missing file is an error."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    if schema:
-        return reader.schema(schema).csv(path)
-    df = reader.option("inferSchema", False).csv(path)
-    return df.toDF(*[c.strip() for c in df.columns])
-
-
-def typed_empty(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame with ``schema``, standing for an absent optional input."""
-    return spark.createDataFrame([], schema)
-
-
-def with_columns_of(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """``df`` cast to ``columns``, in that order; absent columns are null."""
-    present = set(df.columns)
-    return df.select(
-        *[(F.col(n) if n in present else F.lit(None)).cast(t).alias(n) for n, t in columns]
-    )
-
-
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
     """A path a file stream can watch for table ``name``: its folder, or a glob naming its one file.
 
