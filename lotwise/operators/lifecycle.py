@@ -37,14 +37,14 @@ class SnapshotRefused(ValueError):
     """A snapshot that must not change the listing state: empty, without a key, or from an incomplete run."""
 
 
-def complete_runs(runs: DataFrame) -> DataFrame:
-    """Complete crawl runs numbered k = 1, 2, ... by ``as_of`` (then ``run_id``).
+def complete_runs(runs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Complete crawl runs numbered k = 1, 2, ... by ``as_of`` (then ``run_id``), for each value of ``by`` on its own.
 
     The run table has one row per crawl, so a single ordered window over it is cheap.
     """
-    w = Window.orderBy("as_of", "run_id")
+    w = Window.partitionBy(*by).orderBy("as_of", "run_id")
     return runs.where(F.col("outcome") == "complete").select(
-        "run_id", "as_of", F.row_number().over(w).alias("k")
+        "run_id", "as_of", *by, F.row_number().over(w).alias("k")
     )
 
 
@@ -201,19 +201,22 @@ def validate_runs(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def replay_history(master: DataFrame, runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+def replay_history(master: DataFrame, runs: DataFrame, snapshots: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The diff of every complete run with rows from a starting state, as if the daily step had run once per run in order.
 
     Returns ``run_id, as_of, k`` and the thirteen listing columns per (run, listing): ``new`` and ``present`` rows carry
-    the run's cleaned values, ``sold`` rows the state row that was sold.
+    the run's cleaned values, ``sold`` rows the state row that was sold. With columns of ``runs`` and ``master`` in ``by``,
+    such as a body type, each of their values has a state and runs of its own, and they follow ``k``.
     """
-    numbered = complete_runs(runs_with_rows(runs, snapshots))
-    raw = snapshots.drop("as_of").join(numbered, "run_id")
-    first = first_per_listing(raw.select("k", "run_id", "as_of", "listing_id", "pos", *[f for f in SCRAPED_FIELDS if f != "listing_id"]), keys=("k", "run_id", "as_of"))
-    seen = clean_snapshot(first, "as_of", keep=("k",))
-    start = master.select(F.lit(0).alias("k"), *[F.col(n).cast(t).alias(n) for n, t in LISTING_COLUMNS])
+    numbered = complete_runs(runs_with_rows(runs, snapshots), by)
+    raw = snapshots.drop("as_of", *by).join(numbered, "run_id")
+    keys = ("k", "run_id", "as_of", *by)
+    fields = [f for f in SCRAPED_FIELDS if f not in ("listing_id", *by)]
+    first = first_per_listing(raw.select(*keys, "listing_id", "pos", *fields), keys=keys)
+    seen = clean_snapshot(first, "as_of", keep=("k", *by))
+    start = master.select(F.lit(0).alias("k"), *by, *[F.col(n).cast(t).alias(n) for n, t in LISTING_COLUMNS])
     rows = start.unionByName(seen)
-    w = Window.partitionBy("listing_id").orderBy("k")
+    w = Window.partitionBy(*by, "listing_id").orderBy("k")
     prev_k, next_k = F.lag("k").over(w), F.lead("k").over(w)
     starts = prev_k.isNull() | (prev_k != F.col("k") - 1)
     island = F.last(F.when(starts, F.struct(F.col("k").alias("k0"), F.col("date_posted").alias("d0"))), ignorenulls=True).over(
@@ -224,27 +227,29 @@ def replay_history(master: DataFrame, runs: DataFrame, snapshots: DataFrame) ->
         island.alias("island"),
         (next_k.isNull() | (next_k != F.col("k") + 1)).alias("ends"),
     )
-    last_k = numbered.agg(F.max("k")).scalar()
     attrs = [n for n in LISTING_NAMES if n not in ("listing_id", "date_posted", "status", "time_to_sell")]
     live = marked.where(F.col("k") >= 1).select(
         "k",
+        *by,
         "listing_id",
         *attrs,
         F.col("island.d0").alias("date_posted"),
         F.when(F.col("k") == F.col("island.k0"), "new").otherwise("present").alias("status"),
         F.lit(None).cast("double").alias("time_to_sell"),
     )
-    gone = marked.where(F.col("ends") & (F.col("k") < last_k)).select(
+    # A listing of the last run would be gone in a run that does not exist, and the join with the runs drops it.
+    gone = marked.where("ends").select(
         (F.col("k") + 1).alias("k"),
+        *by,
         "listing_id",
         *attrs,
         F.col("island.d0").alias("date_posted"),
         F.lit("sold").alias("status"),
         F.lit(None).cast("double").alias("time_to_sell"),
     )
-    out = live.unionByName(gone).join(numbered, "k")
+    out = live.unionByName(gone).join(numbered, ["k", *by])
     tts = F.when(F.col("status") == "sold", round_half_even(days_between(F.col("as_of"), F.col("date_posted")), 2))
-    return out.select("run_id", "as_of", "k", *[(tts if n == "time_to_sell" else F.col(n)).cast(t).alias(n) for n, t in LISTING_COLUMNS])
+    return out.select("run_id", "as_of", "k", *by, *[(tts if n == "time_to_sell" else F.col(n)).cast(t).alias(n) for n, t in LISTING_COLUMNS])
 
 
 def status_counts(history: DataFrame, runs: DataFrame) -> DataFrame:

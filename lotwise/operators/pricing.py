@@ -78,6 +78,13 @@ def markdown_curve(
 
     Only complete rows (no null or NaN anywhere) above the price floor count.
     """
+    return counted_curve(listings, max_markdown, steps, floor).drop("sales")
+
+
+def counted_curve(
+    listings: DataFrame, max_markdown: float = 15.0, steps: int = 6, floor: float = PRICE_FLOOR
+) -> DataFrame:
+    """:func:`markdown_curve` with ``sales``, the number of rows behind each mean."""
     listings = with_cost_basis(listings)
     complete = F.lit(True)
     for name, kind in listings.dtypes:
@@ -91,6 +98,7 @@ def markdown_curve(
     return rows.groupBy("title", F.col("s.m").alias("markdown")).agg(
         F.avg(F.col("time_to_sell") * F.col("s.decay")).alias("avg_sell_time"),
         F.avg((new_price - F.col("cost_basis")) / new_price * F.lit(100.0)).alias("avg_margin"),
+        F.count(F.lit(1)).alias("sales"),
     )
 
 

@@ -6,12 +6,15 @@ given, and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import lifecycle as lc
-from lotwise.operators import market
-from lotwise.schemas import LISTING_NAMES, STORED_LISTING_NAMES
+from lotwise.operators import market, pages, pricing
+from lotwise.schemas import LISTING_COLUMNS, LISTING_NAMES, STORED_LISTING_NAMES, ddl
 from lotwise.session import job_dir
 from lotwise.sources import sinks
 from lotwise.sources.tables import read_table, table_path
@@ -223,6 +226,76 @@ def listing_table_catch_up(
     return store.read().select(*STORED_LISTING_NAMES)
 
 
+_STATES = f"{ddl(LISTING_COLUMNS)}, body_type STRING, as_of STRING"
+
+
+def _write_by_run(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` into a folder per body type and snapshot time, replacing those folders only."""
+    writer = rows.repartition("body_type", "as_of").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("body_type", "as_of").parquet(path)
+
+
+def listing_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each body type's listing state after its last complete crawl, kept from the stored result pages.
+
+    Every body type is crawled on its own and starts without a state. A call takes the complete runs that are later than
+    the last one applied under ``out_dir``; runs without ads change nothing. Each run's diff and next state are written
+    under its body type and ``as_of``. The runs are marked as applied last, so a call that failed is repeated whole.
+    """
+    root = out_dir or job_dir(spark, "listing_page_ingest")
+    applied = sinks.VersionedTable(spark, f"{root}/applied", schema="body_type STRING, as_of STRING")
+
+    def states() -> DataFrame:
+        if not sinks.path_exists(spark, f"{root}/state"):
+            return spark.createDataFrame([], _STATES)
+        last = applied.read().groupBy("body_type").agg(F.max("as_of").alias("as_of"))
+        return spark.read.schema(_STATES).parquet(f"{root}/state").join(last, ["body_type", "as_of"], "left_semi")
+
+    last = applied.read().groupBy("body_type").agg(F.max("as_of").alias("last"))
+    runs = read_table(spark, data_dir, "category_runs").join(last, "body_type", "left")
+    runs = runs.where((F.col("outcome") == "complete") & (F.col("last").isNull() | (as_of_stamp() > F.col("last"))))
+    if not runs.isEmpty():
+        crawled = read_table(spark, data_dir, "category_pages").join(runs.select("run_id"), "run_id", "left_semi")
+        ads = pages.listing_ads(crawled).join(crawled.select("page_id", "run_id", "fetched_at"), "page_id")
+        staged = f"{root}/ads/{uuid.uuid4().hex}"
+        ads.withColumn("pos", F.struct("fetched_at", "page_id", "pos")).write.parquet(staged)
+        diff = lc.replay_history(states(), runs, spark.read.parquet(staged), by=("body_type",))
+        _write_by_run(diff.withColumn("as_of", as_of_stamp()), f"{root}/diff")
+        fresh = runs.select("body_type", as_of_stamp().alias("as_of"))
+        stored = spark.read.schema(_STATES).parquet(f"{root}/diff").join(fresh, ["body_type", "as_of"], "left_semi")
+        _write_by_run(stored.where("status != 'sold'"), f"{root}/state")
+        applied.append(stored.select("body_type", "as_of").distinct())
+    return states().select("body_type", *LISTING_NAMES)
+
+
+def diff_csv_files(spark: SparkSession, snapshot: str, state: str, as_of: dt.datetime) -> DataFrame:
+    """The labels of a crawl taken at ``as_of`` against the state before it, both handed over as CSV files.
+
+    ``snapshot`` has the scraped texts, ``state`` the listing columns. Without a state file every listing is new. A
+    missing or empty snapshot, or one without listing ids, is refused. Of a listing's rows the first read counts.
+    """
+    if not sinks.path_exists(spark, snapshot):
+        raise lc.SnapshotRefused(f"no snapshot at {snapshot}")
+    raw = sinks.read_csv_text(spark, snapshot)
+    if "listing_id" not in raw.columns:
+        raise lc.SnapshotRefused(f"{snapshot} has no listing_id column")
+    if raw.isEmpty():
+        raise lc.SnapshotRefused(f"{snapshot} has no rows")
+    before = spark.createDataFrame([], ddl(LISTING_COLUMNS))
+    if sinks.path_exists(spark, state):
+        before = sinks.read_csv_text(spark, state).select(*[F.col(n).cast(t).alias(n) for n, t in LISTING_COLUMNS])
+    at = ntz_literal(as_of)
+    rows = raw.withColumn("pos", F.monotonically_increasing_id()).withColumn("as_of", at)
+    return lc.snapshot_diff(before, lc.clean_snapshot(lc.first_per_listing(rows, keys=("as_of",))), at)
+
+
+def sold_markdown_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best markdown per model by the sales that the crawl history shows, with a default dealer cost."""
+    sold = history(spark, data_dir).where(F.col("status") == "sold").select(*LISTING_NAMES)
+    curve = pricing.counted_curve(pricing.with_cost_basis(sold, salt=42))
+    return pricing.markdown_recommendation(curve).select("title", "sales", "markdown", "avg_sell_time", "avg_margin")
+
+
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, present and sold counts per complete run of the replayed history."""
     return lc.status_counts(history(spark, data_dir), _runs(spark, data_dir))

@@ -109,6 +109,15 @@ def sensitivity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.sensitivity_matrix(market.price_sensitivity(listings(spark, data_dir)))
 
 
+SENSITIVITY_MATRIX_SQL = f"""
+SELECT segment,
+       max(predicted_days_to_sell) FILTER (price_change = '-5%') AS "-5%",
+       max(predicted_days_to_sell) FILTER (price_change = '0%') AS "0%",
+       max(predicted_days_to_sell) FILTER (price_change = '5%') AS "5%"
+FROM ({PRICE_SENSITIVITY_SQL}) GROUP BY segment
+"""
+
+
 def largest_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten models with the most priced listings."""
     return market.largest_segments(listings(spark, data_dir))

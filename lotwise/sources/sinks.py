@@ -42,6 +42,12 @@ def read_csv(spark: SparkSession, path: str, schema: str, null_value: str | None
     return reader.schema(schema).csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file from elsewhere as text columns, named by its header without outer white space; empty fields are null."""
+    rows = spark.read.options(**_CSV, multiLine=True).csv(path)
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c.strip()) for c in rows.columns])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from lotwise.operators import pages
+from lotwise.operators import feeds, pages
 from lotwise.plans import feeds as jobs
 from lotwise.plans import pages as page_jobs
 from lotwise.sources import html
@@ -15,6 +15,7 @@ from tests.compare import assert_same, duck
 CASES = [
     ("fuel_archive_clean", jobs.fuel_archive_clean, jobs.FUEL_ARCHIVE_CLEAN_SQL, []),
     ("registration_ingest", jobs.registration_ingest, jobs.REGISTRATION_INGEST_SQL, ["row_no"]),
+    ("registration_by_division", jobs.registration_by_division, jobs.REGISTRATION_BY_DIVISION_SQL, ["row_no", "measure"]),
     ("year_sheet_assembly", jobs.year_sheet_assembly, jobs.YEAR_SHEET_ASSEMBLY_SQL, ["year", "row_idx"]),
     ("fragment_stitch", jobs.fragment_stitch, jobs.FRAGMENT_STITCH_SQL, ["doc_id", "row_no"]),
     ("production_workbook_ingest", jobs.production_workbook_ingest, jobs.PRODUCTION_WORKBOOK_INGEST_SQL,
@@ -31,6 +32,28 @@ def test_matches_reference_sql(spark, data_root, folder, name, job, sql, keys):
     assert_same(job(spark, data_dir), duck(sql, data_dir), keys)
 
 
+def test_monthly_trend_carries_models_down_and_adds_repeats(spark):
+    rows = [
+        ["Year", "CARS", "", "Jul", "Jan", "Total"],
+        ["2023", "Kei", "Prod.", "1,025", "0", "9"],
+        ["2023", None, "Sale", "205", "7", "9"],
+        ["2023", "", "Sale", "205", "-", "9"],
+        ["2023", "Total", "Prod.", "5", "5", "5"],
+    ]
+    table = spark.createDataFrame([("a.pdf", i, r) for i, r in enumerate(rows)], "doc_id STRING, row_no INT, cells ARRAY<STRING>")
+    got = feeds.monthly_trend(feeds.production_from_reports(table, repair=True)).orderBy("month").collect()
+    assert [tuple(r) for r in got] == [
+        ("a.pdf", "Kei", dt.date(2023, 7, 1), 1025.0, 410.0, 0.4),
+        ("a.pdf", "Kei", dt.date(2024, 1, 1), 0.0, 7.0, None),
+    ]
+
+
+def test_monthly_trend_covers_both_sources(spark, data_root):
+    got = jobs.production_monthly_trend(spark, f"{data_root}/sf0.001").toPandas()
+    assert not got.duplicated(["doc_id", "car_model", "month"]).any()
+    assert got.doc_id.nunique() == 3 and got.sales_ratio.notna().mean() > 0.7
+
+
 # A made-up result page: a banner without an id, an ad without a title link, a full ad with nested spans and an
 # entity, and a short detail list.
 RESULT_PAGE = """

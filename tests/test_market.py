@@ -17,6 +17,8 @@ CASES = [
     ("fastest_titles_trend", jobs.fastest_titles_trend, jobs.FASTEST_TITLES_TREND_SQL, ["month", "title"], None),
     ("price_sensitivity", jobs.price_sensitivity, jobs.PRICE_SENSITIVITY_SQL, ["segment", "price_change"],
      [("predicted_days_to_sell", 0.01)]),
+    ("sensitivity_matrix", jobs.sensitivity_matrix, jobs.SENSITIVITY_MATRIX_SQL, ["segment"],
+     [("-5%", 0.01), ("0%", 0.01), ("5%", 0.01)]),
     ("largest_segments", jobs.largest_segments, jobs.LARGEST_SEGMENTS_SQL, ["title"], None),
     ("days_by_title", jobs.days_by_title, jobs.DAYS_BY_TITLE_SQL, ["title"], None),
     ("popular_pairs", jobs.popular_pairs, jobs.POPULAR_PAIRS_SQL, ["city", "title"], None),
