@@ -24,7 +24,8 @@ from lotwise.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 21  # a shard is closed at this many; a longer document is in one shard all the same
 SIGNS = ".,;:!?#*$%&|"
-KEPT_WORDS = 600_000  # encoded words that a worker remembers; it forgets them all beyond that
+SPACE = "\u0120"  # stands for a space in a byte-level vocabulary
+KEPT_WORDS = 1_000_000  # encoded words that a worker remembers; it forgets them all beyond that
 
 
 class WordwiseEncoder:
@@ -39,13 +40,16 @@ class WordwiseEncoder:
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.mark = next(iter(self.special), None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for t, i in vocabulary.items() if t[0] == SPACE]] = True
         self.known: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
+    def _apart_ids(self, words: list[str]) -> list[bytes]:
         """The ids of words without a special token, many in one call with such a token between them."""
         if self.mark is None:
             return self._ids(words)
@@ -56,20 +60,39 @@ class WordwiseEncoder:
             out += [joined[4 * a + 4 : 4 * b] for a, b in zip([-1, *ends], ends)]
         return out
 
+    def _spaced_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words with a space before each, many in one call: a token that starts with a space begins a word."""
+        out: list[bytes] = []
+        for i in range(0, len(words), 1000):
+            joined = self._ids([" " + " ".join(words[i : i + 1000])])[0]
+            starts = np.flatnonzero(self.spaced[np.frombuffer(joined, "<u4")]).tolist()
+            out += [joined[4 * a : 4 * b] for a, b in zip(starts, [*starts[1:], len(joined) // 4])]
+        if len(out) != len(words):
+            raise ValueError("the tokenizer does not keep the space before a word with it")
+        return out
+
     def _learn(self, words: set[str]) -> None:
-        """Encode new words. Signs at the end of one are tokens of their own, so it is encoded without them."""
-        stems, whole = {}, self.known
-        for w in words:
-            text = w[1:] if w[:1] == " " else " " + w
-            bare = text.strip()
-            if bare != text.removeprefix(" ") or not bare or (w[:1] == " " and text[:1] == " ") or any(t in w for t in self.special):
-                whole[w] = None
+        """Encode new words. Signs after a letter or digit are tokens of their own, so a word is encoded without them."""
+        known, spaced = self.known, {w for w in words if w.isalpha()}
+        apart, ends = {}, {}
+        for w in words - spaced:
+            text = w.removeprefix(" ")
+            stem = text.rstrip(SIGNS)
+            if not text or text != text.strip() or any(t in text for t in self.special):
+                known[w] = None
+            elif w[0] == " ":
+                apart[w] = text
+            elif stem != text and stem[-1:].isalnum():
+                ends[w] = stem, text[len(stem) :]
             else:
-                stem = text.rstrip(SIGNS)
-                stems[w] = (stem, text[len(stem) :]) if stem.strip() else (text, "")
-        parts = list({part for pair in stems.values() for part in pair if part})
-        ids = dict(zip(parts, self._word_ids(parts))) | {"": b""}
-        whole.update((w, ids[stem] + ids[tail]) for w, (stem, tail) in stems.items())
+                spaced.add(w)
+        spaced.update(stem for stem, _ in ends.values() if stem not in known)
+        order = list(spaced)
+        known.update(zip(order, self._spaced_ids(order)))
+        known.update(zip(apart, self._apart_ids(list(apart.values()))))
+        signs = list({tail for _, tail in ends.values()})
+        tails = dict(zip(signs, self._apart_ids(signs)))
+        known.update((w, known[stem] + tails[tail]) for w, (stem, tail) in ends.items())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""

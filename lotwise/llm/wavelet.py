@@ -5,6 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 
+def _least_type(bits: int) -> type:
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """Numbers below ``2 ** bits`` in ``bits`` planes of one bit a number.
 
@@ -23,6 +27,7 @@ class WaveletMatrix:
     def build(cls, values: np.ndarray, bits: int) -> WaveletMatrix:
         words = len(values) // 64 + 1
         planes = np.zeros((bits, words), np.uint64)
+        values = values.astype(_least_type(bits))
         for level in range(bits):
             one = (values >> (bits - 1 - level) & 1).astype(bool)
             packed = np.packbits(one, bitorder="little")
@@ -89,11 +94,11 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """All numbers in order, put together from the last plane up."""
-        out = np.zeros(self.size, np.uint32)
+        out = np.zeros(self.size, _least_type(len(self.planes)))
         for level in reversed(range(len(self.planes))):
             one = np.unpackbits(self.planes[level].view(np.uint8), count=self.size, bitorder="little").astype(bool)
             above = np.empty_like(out)
             above[~one] = out[: self.zeros[level]]
-            above[one] = out[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[one] = out[self.zeros[level] :] | out.dtype.type(1 << (len(self.planes) - 1 - level))
             out = above
         return out

@@ -21,7 +21,7 @@ WORD_BPE = tokenizer_file("word_bpe_49k.json")
 BYTE_BPE = tokenizer_file("byte_bpe_50k.json")
 PIECES = tokenizer_file("piece_bpe_32k.model")
 LIBRARY = {path: Tokenizer.from_file(path) for path in (WORD_BPE, BYTE_BPE)}
-ODD = ["a<|endoftext|>b <|startoftext|>", "ΑΣ İ ﬁ", " a", "a ", "a  b", "a \n b", "we'll I'M", "é" * 200 + "ab" * 100]
+ODD = ["a<|endoftext|>b <|startoftext|>", "ΑΣ İ ﬁ", " a", "a ", "a  b", "a \n b", "we'll I'M", "é" * 200 + "ab" * 100, 'say (yes). "no", e\u0301. 5%...']
 
 
 def ids(data: bytes) -> list[int]:
@@ -38,7 +38,7 @@ def test_encoders_agree_with_the_library(text):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.text(alphabet="abcdeghilnorst'.!? \n\tEÉß0129<|>", max_size=60))
+@given(st.text(alphabet="abcdeghilnorst'.!?,) \n\tEÉß0129<|>", max_size=60))
 def test_encoders_agree_on_any_text(text):
     assert ids(load(WORD_BPE).encode([text])[0]) == LIBRARY[WORD_BPE].encode(text, add_special_tokens=False).ids
     assert ids(WordwiseEncoder(BYTE_BPE).encode([text])[0]) == LIBRARY[BYTE_BPE].encode(text, add_special_tokens=False).ids
