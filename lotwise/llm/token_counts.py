@@ -23,7 +23,8 @@ WORD_START = "▁"  # marks pieces that begin a word in sentencepiece vocabulari
 class PieceCounter:
     """Counts the greedy longest-match pieces of a word.
 
-    ``heads`` are the pieces that can begin a word, ``tails`` those that can continue one.
+    ``heads`` are the pieces that can begin a word, ``tails`` those that can continue one. An empty head is a piece for the
+    word's start alone: it counts where no longer head fits.
     """
 
     def __init__(self, heads: set[str], tails: set[str]):
@@ -41,6 +42,8 @@ class PieceCounter:
                     node = self.next[node][c]
                 accepts[node] = node > 1
         self.fail, self.popped = [-1] * len(self.next), [0] * len(self.next)
+        if "" in heads:
+            self.fail[0], self.popped[0] = 1, 1
         level = [0, 1]
         while level := [child for node in level for child in self.next[node].values()]:
             for node in level:
@@ -92,7 +95,7 @@ def load_pieces(path: str) -> PieceCounter:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     pieces = [model.id_to_piece(i) for i in ids]
-    return PieceCounter({p[1:] for p in pieces if p[:1] == WORD_START} - {""}, {p for p in pieces if WORD_START not in p})
+    return PieceCounter({p[1:] for p in pieces if p[:1] == WORD_START}, {p for p in pieces if WORD_START not in p})
 
 
 def count_tokens(docs: DataFrame, model: str, text: str = "text", out: str = "tokens") -> DataFrame:

@@ -59,17 +59,21 @@ def test_piece_counts_equal_greedy_longest_match(spark):
     model, vocabulary = sentencepiece.SentencePieceProcessor(model_file=PIECES), {"[UNK]": 0}
     for i in range(len(model)):
         piece = model.id_to_piece(i)
-        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)) and piece != "▁":
-            name = piece[1:] if piece[0] == "▁" else "##" + piece if "▁" not in piece else None
+        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
+            name = piece if piece[0] == "▁" else "##" + piece if "▁" not in piece else None
             if name:
                 vocabulary.setdefault(name, len(vocabulary))
-    greedy = Tokenizer(models.WordPiece(vocabulary, unk_token="[UNK]", max_input_chars_per_word=10**6))
-    greedy.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    words = ["internationalisation", "thththth", "日本語", "x" * 300, "don't", "▁", "qqzzqq☃"]
-    assert [load_pieces(PIECES).count_word(w) for w in words] == [len(greedy.encode(w).ids) for w in words]
+    assert "▁" in vocabulary
+    library = Tokenizer(models.WordPiece(vocabulary, unk_token="[UNK]", max_input_chars_per_word=10**6))
+    library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    greedy = lambda text: len(library.encode(" ".join("▁" + word for word in text.split())).ids)
+    words = ["internationalisation", "thththth", "x" * 300, "don't", "▁", "qqzzqq☃", "3.14", "“so”", "東京都に住んでいます"]
+    assert [load_pieces(PIECES).count_word(w) for w in words] == [greedy(w) for w in words]
+    for word in ("2024", "日本語"):  # no longer piece begins these, so the word start is a piece of its own
+        assert load_pieces(PIECES).count_word(word) == greedy(word) == len(model.encode(word)) == len(word) + 1
     for row in count_tokens(documents(spark), PIECES).collect():
         assert row.tokens.n_words == len((row.text or "").split())
-        assert row.tokens.n_tokens == len(greedy.encode((row.text or "").replace("\x1c", " ")).ids)
+        assert row.tokens.n_tokens == greedy(row.text or "")
 
 
 @pytest.mark.parametrize("size", [0, 1, 63, 64, 65, 3000])
