@@ -35,7 +35,9 @@ KEY_NAMES = "passw", "secret", "token", "api"
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 HEX_ONLY = re.compile(r"[0-9a-fA-F]+")
-# Words joined by signs, each with a number at its end at most: names of files, variables and hosts.
+LETTERS = re.compile(r"[A-Za-z]+")
+LEAST_DIFFERENT = 8  # characters in a random string; 20 random letters have about 14, laughter and rows of letters few
+# Letters of one case joined by signs, each with a number at its end at most: the form of file, variable and host names.
 IDENTIFIER = re.compile(r"[+/_=-]*(?:[A-Z]?[a-z]+[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+)(?:[+/_=-]+(?:[A-Z]?[a-z]+[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+))*[+/_=-]*")
 
 
@@ -47,9 +49,19 @@ def load_ranks(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def is_identifier(run: str, vocabulary: tiktoken.Encoding) -> bool:
+    """Whether a run has the form of a name and is made of words, or repeats few characters; keys can have that form too."""
+    if not IDENTIFIER.fullmatch(run):
+        return False
+    words = LETTERS.findall(run)
+    # The vocabulary knows words best in small letters and behind a space.
+    tokens = vocabulary.encode_ordinary("".join(f" {word.lower()}" for word in words))
+    return len(set(run)) < LEAST_DIFFERENT or sum(map(len, words)) >= CHARS_PER_TOKEN * len(tokens)
+
+
 def looks_random(run: str, vocabulary: tiktoken.Encoding) -> bool:
     """Whether a run of key characters has few characters a token, and is no known digest or identifier."""
-    if HEX_ONLY.fullmatch(run) and len(run) in DIGEST_LENGTHS or UUID.fullmatch(run) or IDENTIFIER.fullmatch(run):
+    if HEX_ONLY.fullmatch(run) and len(run) in DIGEST_LENGTHS or UUID.fullmatch(run) or is_identifier(run, vocabulary):
         return False
     return len(run) < CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(run))
 
