@@ -5,7 +5,7 @@ words near a span raise its score. Spans that score under the threshold are left
 numbers and international phone numbers that their validator confirms always reach it.
 
 The patterns are written so that each character of a text is tried a bounded number of times, however long its runs of
-letters or digits are: a match may only begin where such a run does, and repetitions never give characters back.
+letters or digits are: a match may only begin where such a run does, and repetitions give back a few characters at most.
 """
 
 from __future__ import annotations
@@ -23,6 +23,27 @@ _DIGITS = "0123456789"
 _SPAN = "array<struct<kind:string,start:int,stop:int,score:double>>"
 
 
+# The characters of an account number (IBAN) by country.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in groups of four or in one piece, as long as their country has them; of other countries, any length."""
+
+    def body(length: int) -> str:
+        groups, rest = divmod(length - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    known = [f"(?:{names.replace(' ', '|')})[0-9]{{2}}{body(length)}" for length, names in _IBAN_LENGTHS.items()]
+    others = f"(?!{'|'.join(_IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}+(?: ?[A-Z0-9]{{1,3}})?+"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, others])})(?![A-Za-z0-9])"
+
+
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
 
@@ -92,16 +113,18 @@ KINDS = [
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
+        _iban_pattern(),
         lambda found: mod97(F.replace(found, F.lit(" "), F.lit(""))),
         0.75,
         "iban|account|bank|transfer",
         "[A-Z]{2}[0-9]{2}",
     ),
     Kind(
-        # Without a country code a number is personal only where the text says so.
+        # Without a country code a number is personal only where the text says so. Behind the area code come groups like
+        # 123 45 67 or 1234 5678, or one group, and perhaps an extension.
         "local_phone",
-        r"(?<![0-9+(.-])(?<![0-9)] )\(?+0[0-9]{1,4}\)?+[ -]?+[0-9]{3,4}+[ -]?+[0-9]{3,5}+(?![0-9.-])",
+        r"(?<![0-9+(.-])(?<![0-9)] )\(?+0[0-9]{1,4}\)?+[ -]?+"
+        r"(?:[0-9]{3}[ -][0-9]{2}[ -][0-9]{2}|[0-9]{3,5}+[ -][0-9]{2,5}+|[0-9]{5,9}+)(?:-[0-9]{1,4}+)?+(?![.-]?[0-9])",
         lambda found: F.length(_digits(found)).between(9, 12),
         0.3,
         "phone|call|tel|mobile|fax",
