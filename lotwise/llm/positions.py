@@ -41,7 +41,7 @@ def _segment(texts: list[list[bytes]]) -> dict:
 
 
 def build_index(docs: DataFrame, keys: list[str], path: str, text: str = "text") -> DataFrame:
-    """Write the positional index of ``docs`` to ``path`` and return it, one row per segment.
+    """Write the positional index of ``docs`` to ``path`` and return it, one row per segment, numbered in ``segment``.
 
     ``keys`` are the columns that a search gives back for each document. Every row is indexed for itself, repeated rows
     and null keys included; a null text has no words.
@@ -80,8 +80,9 @@ def build_index(docs: DataFrame, keys: list[str], path: str, text: str = "text")
         if keys:
             yield close()
 
-    rows.mapInArrow(segments, schema).write.parquet(path)
-    return docs.sparkSession.read.schema(schema).parquet(path)
+    # Segments can be equal in all columns, so each gets a number that stays with it.
+    rows.mapInArrow(segments, schema).withColumn("segment", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.schema(T.StructType([*schema, T.StructField("segment", T.LongType())])).parquet(path)
 
 
 class Windows:
@@ -185,7 +186,6 @@ def find_windows(index: DataFrame, items: DataFrame, width: int = 10, slack: int
             T.StructField("matches", T.DataType.fromDDL(MATCH)),
         ]
     )
-    numbered = index.withColumn("segment", F.xxhash64("doc_stops", "positions", "keys"))
 
     def block(b: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
@@ -209,7 +209,7 @@ def find_windows(index: DataFrame, items: DataFrame, width: int = 10, slack: int
                         schema.names,
                     )
 
-        return numbered.mapInArrow(search, schema)
+        return index.mapInArrow(search, schema)
 
     found = block(0)
     if blocks > 1:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from lotwise.llm import positions
 from lotwise.llm.components import connected
 from lotwise.llm.positions import covered, item_matches
 from lotwise.llm.simhash import fingerprint, near_duplicates, tile_links
@@ -131,6 +132,16 @@ def test_exact_windows_equal_brute_force(spark):
     assert item_matches(docs.limit(0), table, ["doc_id"]).count() == 0
 
 
+def test_equal_segments_stay_apart_when_items_come_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(positions, "BLOCK_CHARS", 10)
+    items = spark.createDataFrame([(i, f"{w} beta gamma") for i, w in enumerate(["alpha", "delta", "omega"])], "item_id int, text string")
+    texts = [(7, "so alpha beta gamma"), (7, "so alpha beta gamma"), (None, "so delta beta gamma"), (None, "so omega beta gamma")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, len(texts)), "doc_id bigint, text string")
+    rows = item_matches(docs, items, ["doc_id"]).collect()
+    found = sorted((r.doc_id or 0, r.n_words, [m.item_id for m in r.matches]) for r in rows)
+    assert found == [(0, 4, ["1"]), (0, 4, ["2"]), (7, 4, ["0"]), (7, 4, ["0"])]
+
+
 def test_near_windows_report_how_far_words_moved(spark):
     item = spark.createDataFrame([("x", "alpha beta gamma delta")], "item_id string, text string")
     texts = ["so alpha beta gamma delta it is", "so alpha beta and gamma delta it is", "delta gamma and so on beta then alpha"]
