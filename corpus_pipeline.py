@@ -32,11 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, once even if its row is repeated.
 
-    Texts without words are near-duplicates of each other. Documents without an id cannot be told apart and all stay.
+    Different texts that share an id are documents of their own. Texts without words are near-duplicates of each other. Documents without an id cannot be told apart and all stay.
     """
-    groups = near_duplicates(docs.where("doc_id is not null"), shingle=4, radius=4)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    marked = docs.where("doc_id is not null").withColumn("_digest", F.xxhash64("text"))
+    groups = near_duplicates(marked.withColumn("_key", F.struct("doc_id", "_digest")), "_key", shingle=4, radius=4)
+    first = groups.where("_key = component_id").select("_key.*")
+    kept = marked.join(first, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

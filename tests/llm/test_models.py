@@ -114,6 +114,15 @@ def test_pipeline_stages_handle_odd_rows(spark, sf001):
         assert corpus_pipeline.encode(spark, docs, sf001).count() == (0 if rows.isEmpty() else 6)
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    long = " ".join(f"word{i}" for i in range(300))
+    rows = [(1, "a text about rivers and old banks"), (1, "another one on cars and their prices"), (1, "another one on cars and their prices")]
+    rows += [(2, "another one on cars and their prices"), (3, long), (3, f"{long} end"), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [(r.doc_id, (r.text or "")[:9]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept) == [(1, "a text ab"), (1, "another o"), (3, "word0 wor"), (4, "")]
+
+
 def test_pipeline_keeps_one_of_each_group_and_no_leaks(spark, sf0001):
     kept = {r.doc_id for r in corpus_pipeline.run(spark, sf0001).select("doc_id").collect()}
     assert 100 < len(kept) < 200
