@@ -42,6 +42,13 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once, written to a new folder of ``job`` and read from there, so that later steps outlive its executors."""
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` over at least as many partitions as the session has cores.
 
