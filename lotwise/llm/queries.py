@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import quality, toxicity
+from lotwise.llm.exact_copies import exact_copies
 from lotwise.llm.personal_data import BASE_KINDS, find_personal_data
 from lotwise.llm.positions import covered, item_matches
 from lotwise.llm.secrets import find_secrets
@@ -127,3 +128,9 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_dir(spark, "token_files")
     write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those with the same text: the one with the largest id."""
+    found = exact_copies(read_table(spark, data_dir, "documents"), keep="largest")
+    return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
