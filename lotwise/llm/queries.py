@@ -18,7 +18,7 @@ from lotwise.llm.simhash import near_duplicates
 from lotwise.llm.text import held_out, tokenizer_file
 from lotwise.llm.token_counts import count_tokens
 from lotwise.llm.token_files import read_token_files, write_token_files
-from lotwise.llm.word_bpe import decode_ids, encode_text
+from lotwise.llm.word_bpe import encode_and_decode
 from lotwise.session import job_dir
 from lotwise.sources.tables import read_table
 
@@ -115,7 +115,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded to token ids and decoded again: the number of tokens and digests of both."""
     path = tokenizer_file("word_bpe_49k.json")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_ids(encode_text(docs, path), path).select(
+    return encode_and_decode(docs, path).select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

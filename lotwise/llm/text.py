@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ def slices(texts: Sequence[str | None], most_chars: int = 4_000_000) -> Iterator
         yield texts[start:]
 
 
+def word_bytes(words: Collection[str]) -> int:
+    """About how much memory a dictionary of short strings takes that has ``words`` for keys."""
+    return 160 * len(words) + 2 * sum(map(len, words))
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: a quarter of all, by the checksum of its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

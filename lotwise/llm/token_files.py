@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from lotwise.llm.text import slices
+from lotwise.llm.text import slices, word_bytes
 from lotwise.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 21  # a shard is closed at this many; a longer document is in one shard all the same
 SIGNS = ".,;:!?#*$%&|"
 SPACE = "\u0120"  # stands for a space in a byte-level vocabulary
-KEPT_WORDS = 1_000_000  # encoded words that a worker remembers; it forgets them all beyond that
+AT_ONCE = 1_000_000  # characters that are encoded together
+KEPT_BYTES = 64 << 20  # about the memory that a worker's encoded words may take; it forgets them all beyond that
 
 
 class WordwiseEncoder:
@@ -44,6 +45,7 @@ class WordwiseEncoder:
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for t, i in vocabulary.items() if t[0] == SPACE]] = True
         self.known: dict[str, bytes | None] = {}
+        self.held = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -103,9 +105,11 @@ class WordwiseEncoder:
                 words[0] = " " + words[0]
         distinct = set().union(*cut)
         new = distinct.difference(self.known)
-        if len(self.known) + len(new) > KEPT_WORDS:
+        self.held += word_bytes(new)
+        if self.held > KEPT_BYTES:
             self.known.clear()
             new = distinct
+            self.held = word_bytes(new)
         self._learn(new)
         known, out = self.known.__getitem__, []
         for text, words in zip(texts, cut):
@@ -131,6 +135,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         [
             T.StructField("part", T.IntegerType()),
             T.StructField("number", T.IntegerType()),
+            T.StructField("earlier", T.LongType()),
             T.StructField("n_tokens", T.LongType()),
             T.StructField("bits", T.IntegerType()),
             T.StructField("doc_ids", T.ArrayType(rows.schema["doc_id"].dataType)),
@@ -141,26 +146,27 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = load(tokenizer), np.uint32(end_id).tobytes()
-        part, number, doc_ids, ids, held = TaskContext.get().partitionId(), 0, [], [], 0
+        part, number, earlier, doc_ids, ids, held = TaskContext.get().partitionId(), 0, 0, [], [], 0
 
         def close() -> pa.RecordBatch:
             found = pa.concat_arrays(doc_ids)
             stops = np.cumsum([len(x) // 4 for x in ids], dtype="<i8")
             matrix = WaveletMatrix.build(np.frombuffer(b"".join(ids), "<u4"), encoder.bits)
-            single = [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([matrix.size]), pa.array([encoder.bits], pa.int32())]
+            place = [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([earlier])]
+            single = [*place, pa.array([matrix.size]), pa.array([encoder.bits], pa.int32())]
             lists = pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)
             return pa.RecordBatch.from_arrays([*single, lists, pa.array([stops.tobytes()]), pa.array([matrix.to_bytes()])], schema.names)
 
         for batch in batches:
             at = 0
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(batch.column(1).to_pylist(), AT_ONCE):
                 for i, found in enumerate(encoder.encode(texts), at):
                     doc_ids.append(batch.column(0).slice(i, 1))
                     ids.append(found + end)
                     held += len(ids[-1]) // 4
                     if held >= SHARD_TOKENS:
                         yield close()
-                        number, doc_ids, ids, held = number + 1, [], [], 0
+                        number, earlier, doc_ids, ids, held = number + 1, earlier + held, [], [], 0
                 at += len(texts)
         if ids:
             yield close()
@@ -169,31 +175,43 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     ordered.mapInArrow(shards, schema).write.option("compression", "zstd").parquet(path)
 
 
+def _shards(spark: SparkSession, path: str) -> DataFrame:
+    """The shards in ``path`` with ``start``, the number of tokens before each."""
+    files = spark.read.parquet(path)
+    # A shard knows how many tokens its own task wrote before it. Those of earlier tasks are one short row a task, so what
+    # is broadcast is bounded by the number of tasks, and the tokens themselves stay where they are.
+    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = parts.select("part", F.coalesce(before, F.lit(0)).alias("before"))
+    return files.join(F.broadcast(starts), "part").withColumn("start", F.col("before") + F.col("earlier"))
+
+
+def _open(row: dict) -> tuple[WaveletMatrix, np.ndarray]:
+    """A shard's tokens and where each of its documents ends."""
+    matrix = WaveletMatrix.from_bytes(row["planes"].as_buffer(), row["bits"].as_py(), row["n_tokens"].as_py())
+    return matrix, np.frombuffer(row["doc_stops"].as_buffer(), "<i8")
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents in ``path``: ``doc_id``, ``start``, the number of tokens before it, ``n_tokens`` and ``ids``.
 
     ``ids`` are little-endian unsigned 32-bit numbers, the end id included.
     """
-    files = spark.read.parquet(path)
-    kind = files.schema["doc_ids"].dataType.elementType
+    files = _shards(spark, path)
     schema = T.StructType(
         [
-            T.StructField("doc_id", kind),
+            T.StructField("doc_id", files.schema["doc_ids"].dataType.elementType),
             T.StructField("start", T.LongType()),
             T.StructField("n_tokens", T.LongType()),
             T.StructField("ids", T.BinaryType()),
         ]
     )
-    # One short row per shard tells where each begins.
-    earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("part", "number", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("start"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i] for c in batch.schema.names}
-                matrix = WaveletMatrix.from_bytes(row["planes"].as_buffer(), row["bits"].as_py(), row["n_tokens"].as_py())
-                stops = np.frombuffer(row["doc_stops"].as_buffer(), "<i8")
+                matrix, stops = _open(row)
                 begins = np.concatenate([[0], stops[:-1]])
                 data = memoryview(matrix.values().astype("<u4").tobytes())
                 ids = pa.array([data[4 * a : 4 * b] for a, b in zip(begins.tolist(), stops.tolist())], pa.binary())
@@ -201,4 +219,37 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     [row["doc_ids"].values, pa.array(begins + row["start"].as_py()), pa.array(stops - begins), ids], schema.names
                 )
 
-    return files.join(starts, ["part", "number"]).mapInArrow(documents, schema)
+    return files.mapInArrow(documents, schema)
+
+
+def find_tokens(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """Where ``tokens`` occur in the files in ``path``: one row per token and document that has it.
+
+    Columns: ``token``, ``doc_id``, ``start`` of the document as in :func:`read_token_files`, and ``places``, ascending and
+    counted from there. The answer comes from the bit-planes; no document is decoded. A token that is asked for twice counts once.
+    """
+    files = _shards(spark, path)
+    schema = T.StructType(
+        [
+            T.StructField("token", T.LongType()),
+            T.StructField("doc_id", files.schema["doc_ids"].dataType.elementType),
+            T.StructField("start", T.LongType()),
+            T.StructField("places", T.ArrayType(T.LongType())),
+        ]
+    )
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {c: batch.column(c)[i] for c in batch.schema.names}
+                matrix, stops = _open(row)
+                begins = np.concatenate([[0], stops[:-1]])
+                for token in sorted(set(tokens)):
+                    at = matrix.find(token)
+                    docs, first = np.unique(np.searchsorted(stops, at, "right"), return_index=True)
+                    inside = at - np.repeat(begins[docs], np.diff([*first, len(at)]))
+                    places = pa.ListArray.from_arrays(pa.array([*first, len(at)], pa.int32()), pa.array(inside, pa.int64()))
+                    ids, start = row["doc_ids"].values.take(pa.array(docs, pa.int64())), begins[docs] + row["start"].as_py()
+                    yield pa.RecordBatch.from_arrays([pa.array([token] * len(docs), pa.int64()), ids, pa.array(start, pa.int64()), places], schema.names)
+
+    return files.mapInArrow(find, schema)

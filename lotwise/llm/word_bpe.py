@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.text import slices
+from lotwise.llm.text import slices, word_bytes
 
 # The split pattern of the tokenizer file, and the characters that Unicode calls white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -26,7 +26,8 @@ WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000
 END = "</w>"
 NO_RANK = np.iinfo(np.int32).max
 SHORT = 64  # bytes; longer words are merged one by one with a heap, whose time does not grow with their square
-KEPT_PIECES = 500_000  # encoded pieces that a worker remembers; it forgets them all beyond that
+AT_ONCE = 1_000_000  # characters that are encoded together
+KEPT_BYTES = 64 << 20  # about the memory that a worker's encoded pieces may take; it forgets them all beyond that
 
 
 def byte_characters() -> list[str]:
@@ -57,6 +58,7 @@ class WordBpe:
         self.space = regex.compile(WHITE_SPACE)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of adjacent parts; ``NO_RANK`` where they never merge."""
@@ -160,9 +162,11 @@ class WordBpe:
         ]
         distinct = set().union(*cut)
         new = distinct.difference(self.known)
-        if len(self.known) + len(new) > KEPT_PIECES:
+        self.held += word_bytes(new)
+        if self.held > KEPT_BYTES:
             self.known.clear()
             new = distinct
+            self.held = word_bytes(new)
         self.known.update(self._encode_pieces(list(new)))
         known = self.known.__getitem__
         return [b"".join(map(known, pieces)) for pieces in cut]
@@ -179,6 +183,17 @@ def load(path: str) -> WordBpe:
     return WordBpe(path)
 
 
+def _encoded(bpe: WordBpe, texts: list[str | None]) -> pa.ListArray:
+    ids = bpe.encode(texts)
+    stops = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _decoded(bpe: WordBpe, rows: pa.ListArray) -> pa.StringArray:
+    values, stops = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+    return pa.array((bpe.decode(values[a:b]) for a, b in zip(stops[:-1], stops[1:])), pa.string(), size=len(rows))
+
+
 def encode_text(docs: DataFrame, tokenizer: str, text: str = "text", out: str = "ids") -> DataFrame:
     """``docs`` with column ``out``: the token ids of column ``text`` as an array of integers.
 
@@ -189,10 +204,8 @@ def encode_text(docs: DataFrame, tokenizer: str, text: str = "text", out: str =
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = load(tokenizer)
-        ids = [x for part in slices(texts.to_pylist()) for x in bpe.encode(part)]
-        stops = np.cumsum([0, *map(len, ids)]) // 4
-        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-        return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), values)
+        parts = [_encoded(bpe, part) for part in slices(texts.to_pylist(), AT_ONCE)]
+        return pa.concat_arrays(parts or [_encoded(bpe, [])])
 
     return docs.withColumn(out, encode(F.col(text)))
 
@@ -203,12 +216,23 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", out: str = "de
     Tokens are joined by single spaces and keep their end-of-word marks, as the tokenizer file names no decoder. Null
     ids give the empty text.
     """
+    decode = F.arrow_udf(lambda rows: _decoded(load(tokenizer), rows), "string")
+    return docs.withColumn(out, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        bpe = load(tokenizer)
-        values = rows.values.to_numpy(zero_copy_only=False)
-        stops = rows.offsets.to_numpy()
-        return pa.array([bpe.decode(values[a:b]) for a, b in zip(stops[:-1], stops[1:])], pa.string())
 
-    return docs.withColumn(out, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
+def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", out: str = "coded") -> DataFrame:
+    """``docs`` with column ``out``: the ``ids`` of column ``text`` and the text ``decoded`` from them.
+
+    The same as :func:`encode_text` and :func:`decode_ids`, but in one pass, so each task needs one worker and not two.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe, parts = load(tokenizer), []
+        for part in slices(texts.to_pylist(), AT_ONCE):
+            ids = _encoded(bpe, part)
+            parts.append(pa.StructArray.from_arrays([ids, _decoded(bpe, ids)], ["ids", "decoded"]))
+        empty = pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+        return pa.concat_arrays(parts or [empty])
+
+    return docs.withColumn(out, both(F.col(text)))

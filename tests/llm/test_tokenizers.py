@@ -12,9 +12,10 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lotwise.llm.text import tokenizer_file
 from lotwise.llm.token_counts import count_tokens, load_pieces
-from lotwise.llm.token_files import WordwiseEncoder, read_token_files, write_token_files
+from lotwise.llm import token_files
+from lotwise.llm.token_files import WordwiseEncoder, find_tokens, read_token_files, write_token_files
 from lotwise.llm.wavelet import WaveletMatrix
-from lotwise.llm.word_bpe import decode_ids, encode_text, load
+from lotwise.llm.word_bpe import decode_ids, encode_and_decode, encode_text, load
 from tests.llm.cases import TEXTS, documents
 
 WORD_BPE = tokenizer_file("word_bpe_49k.json")
@@ -52,7 +53,9 @@ def test_encode_and_decode_keep_every_row(spark):
         want = LIBRARY[WORD_BPE].encode(row.text or "", add_special_tokens=False).ids
         assert (row.ids, row.score) == (want, 7)
         assert row.decoded == LIBRARY[WORD_BPE].decode(want, skip_special_tokens=False)
-    assert encode_text(docs.limit(0), WORD_BPE).count() == 0
+    together = encode_and_decode(docs, WORD_BPE).select("doc_id", "text", "coded.*").collect()
+    assert sorted(together, key=str) == sorted([(r.doc_id, r.text, r.ids, r.decoded) for r in rows], key=str)
+    assert encode_text(docs.limit(0), WORD_BPE).count() == encode_and_decode(docs.limit(0), WORD_BPE).count() == 0
 
 
 def test_piece_counts_equal_greedy_longest_match(spark):
@@ -87,7 +90,8 @@ def test_wavelet_matrix_equals_a_plain_array(size):
         assert matrix.count(value, size // 2) == (values[: size // 2] == value).sum()
 
 
-def test_token_files_give_back_all_documents_in_order(spark, scratch):
+def test_token_files_give_back_all_documents_in_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_TOKENS", 20)  # so that a task writes several
     docs = documents(spark)
     write_token_files(docs, BYTE_BPE, f"{scratch}/files")
     rows = sorted(read_token_files(spark, f"{scratch}/files").collect(), key=lambda r: r.start)
@@ -97,8 +101,12 @@ def test_token_files_give_back_all_documents_in_order(spark, scratch):
         expected = [*LIBRARY[BYTE_BPE].encode(doc.text or "", add_special_tokens=False).ids, 0]
         assert (row.doc_id, row.start, row.n_tokens, ids(row.ids)) == (doc.doc_id, at, len(expected), expected)
         at += len(expected)
+    common = ids(rows[-1].ids)[0]
+    found = {(r.token, r.start): (r.doc_id, r.places) for r in find_tokens(spark, f"{scratch}/files", [common, 0, 50_000, common]).collect()}
+    places = {(t, r.start): (r.doc_id, np.flatnonzero(np.array(ids(r.ids)) == t).tolist()) for r in rows for t in (common, 0, 50_000)}
+    assert found == {key: value for key, value in places.items() if value[1]}
 
 
 def test_token_files_of_an_empty_table(spark, scratch):
     write_token_files(documents(spark).where(F.lit(False)), BYTE_BPE, f"{scratch}/files")
-    assert read_token_files(spark, f"{scratch}/files").count() == 0
+    assert read_token_files(spark, f"{scratch}/files").count() == find_tokens(spark, f"{scratch}/files", [0]).count() == 0
