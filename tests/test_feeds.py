@@ -9,7 +9,7 @@ import pytest
 from lotwise.operators import feeds, pages
 from lotwise.plans import feeds as jobs
 from lotwise.plans import pages as page_jobs
-from lotwise.sources import html
+from lotwise.sources import html, sinks
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -203,3 +203,30 @@ def test_production_ingest_appends_on_every_run(spark, data_root, scratch):
 
     table = VersionedTable(spark, f"{scratch}/production_history", schema=jobs.WORKBOOK_SCHEMA)
     assert table.read().count() == 2 * one > 0
+
+
+def test_newer_reports_revise_older_figures(spark, scratch):
+    """Made-up reports on December and January, one named in capitals; the other months have none."""
+    header = ["Year", "PASSENGER CARS", None, "Jul", "Aug", "Total"]
+    reports = {
+        "production-sales-december-2024.pdf": [["2024", "Civic", "Prod.", "10", "20", "30"], ["2024", "Civic", "Sale", "9", None, "9"]],
+        "Production-Sales-JANUARY-2025.pdf": [["2024", "Civic", "Prod.", "10", "25", "35"], ["2024", "Civic", "Sale", "9", None, "9"], ["2024", "City", "Prod.", "1", "n.a.", "1"]],
+        "production-sales-december-2023.pdf": [["2023", "Old", "Prod.", "1", "1", "2"]],
+    }
+    rows = [(doc, "t", 0, i, cells) for doc, body in reports.items() for i, cells in enumerate([header, *body])]
+    cells = spark.createDataFrame(rows, "doc_id string, part string, part_idx int, row_idx int, cells array<string>")
+    cells.write.parquet(f"{scratch}/production_cells.parquet")
+    run = lambda: sorted(tuple(r) for r in jobs.production_report_update(spark, scratch, f"{scratch}/out").collect())
+    july, august = dt.date(2024, 7, 1), dt.date(2024, 8, 1)
+    expected = [
+        ("City", july, 1.0, None, "January 2025", 1, False),
+        ("City", august, None, None, "January 2025", 1, False),
+        ("Civic", july, 10.0, 9.0, "January 2025", 2, False),
+        ("Civic", august, 25.0, None, "January 2025", 2, True),
+    ]
+    assert run() == expected
+    assert run() == expected
+    table = sinks.VersionedTable(spark, f"{scratch}/late", schema=jobs.FIGURES_SCHEMA)
+    taken = [jobs.take_report(spark, scratch, table, day) for day in (dt.date(2025, 2, 14), dt.date(2025, 3, 1), dt.date(2025, 1, 1))]
+    assert taken == [True, False, True]
+    assert sorted(tuple(r) for r in feeds.current_figures(table.read()).collect()) == expected
