@@ -1,25 +1,14 @@
-"""Market segmentation: standardised features, k-means clusters, cluster profiles and example listings.
-
-Clustering is k-means with Lloyd steps expressed as DataFrame aggregates: many seeded runs advance together in one
-pass per step, and the best run is finished until the partition is a fixed point (every point in the cluster of its
-nearest centroid, centroids being the means of their members). Only centroids and one row of sums per step ever reach the
-driver.
-"""
+"""Market segmentation: standardised features, cluster profiles and example listings."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions import nan_to_null
 from lotwise.operators.market import PRICE_FLOOR
-from lotwise.session import spread
 
 CLUSTER_COLUMNS = ["price", "engine", "transmission", "city", "time_to_sell", "fuel"]
-SETTLED = 1e-5  # a start whose cost falls by less than this share is compared with the others as it is
 # Segment names by cluster number, clusters being numbered by ascending mean price.
 CLUSTER_LABELS = ["Budget Hatchbacks", "Hybrid Sedans", "Premium SUVs", "Midrange Sedans", "Compact Imports"]
 
@@ -48,186 +37,13 @@ def standardise(rows: DataFrame, features: list[str], suffix: str = "_z") -> Dat
     )
 
 
-def _nearest(centers: list[list[float]], features: list[str]) -> Column:
-    """Index of the nearest centre by squared distance; ties go to the lower index."""
-    dists = []
-    for i, centre in enumerate(centers):
-        d = sum((F.col(f) - F.lit(float(x))) ** 2 for f, x in zip(features, centre))
-        dists.append(F.struct(d.alias("d"), F.lit(i).alias("i")))
-    return F.least(*dists)["i"] if len(dists) > 1 else F.lit(0)
-
-
-def _means(points: DataFrame, assignment: Column, features: list[str], order_by: str) -> list:
-    rows = (
-        points.groupBy(assignment.alias("c"))
-        .agg(F.count(F.lit(1)).alias("n"), F.avg(order_by).alias("o"), *[F.avg(f).alias(f) for f in features])
-        .collect()
-    )
-    return sorted(rows, key=lambda r: (r["o"], r["c"]))
-
-
-def _race(chosen: np.ndarray, step: int, features: list[str]):
-    """Per Arrow batch and start, the point that wins the draw for the next centre.
-
-    Every point draws an exponential time whose rate is its squared distance to the nearest centre so far; the least time
-    over all points wins, which picks each with probability in proportion to that distance.
-    """
-    starts = len(chosen)
-
-    def run(batches):
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            if not len(x):
-                continue
-            weight = np.ones((starts, len(x)))
-            if step:
-                weight = ((x[None, :, None, :] - chosen[:, None, :, :]) ** 2).sum(-1).min(-1)
-            # A number from 0 to 1 for each start and point, from the hash of the point's key.
-            mixed = pdf["_hash"].to_numpy().view(np.uint64) ^ (np.arange(1, starts + 1, dtype=np.uint64)[:, None] << np.uint64(8 + step))
-            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-                mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-            drawn = ((mixed >> np.uint64(11)).astype(float) + 0.5) / 2.0**53
-            with np.errstate(divide="ignore"):
-                time = -np.log(drawn) / weight
-            best = time.argmin(1)
-            yield pd.DataFrame({"s": np.arange(starts), "time": time[np.arange(starts), best], "x": list(x[best])})
-
-    return run
-
-
-def _seed_centres(points: DataFrame, features: list[str], k: int, starts: int, seed: int, key: str) -> list[np.ndarray]:
-    """k-means++ seeding over all points for every start at once: one pass per centre."""
-    hashed = points.select(F.xxhash64(F.col(key), F.lit(seed)).alias("_hash"), *features)
-    chosen = np.zeros((starts, 0, len(features)))
-    for step in range(k):
-        drawn = hashed.mapInPandas(_race(chosen, step, features), "s INT, time DOUBLE, x ARRAY<DOUBLE>")
-        won = dict(drawn.groupBy("s").agg(F.min_by("x", F.struct("time", "x"))).collect())
-        chosen = np.concatenate([chosen, np.array([[won[s]] for s in range(starts)], dtype=float)], axis=1)
-    return list(chosen)
-
-
-_SUMS_SCHEMA = "s INT, j INT, n BIGINT, cost DOUBLE, sums ARRAY<DOUBLE>"
-
-
-def _partial_sums(starts: np.ndarray, features: list[str]):
-    """Per Arrow batch: for every start, each point's nearest centre, and per (start, centre) the count, cost and sums."""
-    n_starts, k, _ = starts.shape
-
-    def run(batches):
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            if not len(x):
-                continue
-            d = ((x[None, :, None, :] - starts[:, None, :, :]) ** 2).sum(-1)
-            near = d.argmin(-1)
-            best = np.take_along_axis(d, near[..., None], -1)[..., 0]
-            rows = []
-            for s in range(n_starts):
-                for j in range(k):
-                    hit = near[s] == j
-                    if hit.any():
-                        rows.append((s, j, int(hit.sum()), float(best[s][hit].sum()), x[hit].sum(0).tolist()))
-            yield pd.DataFrame(rows, columns=["s", "j", "n", "cost", "sums"])
-
-    return run
-
-
-def _lloyd_round(points: DataFrame, starts: list[np.ndarray], features: list[str]):
-    """One Lloyd step for every start at once: one pass over the points, numpy per batch, then a tiny sum."""
-    partial = points.select(*features).mapInPandas(_partial_sums(np.array(starts), features), _SUMS_SCHEMA)
-    sums = partial.groupBy("s", "j").agg(
-        F.sum("n").alias("n"), F.sum("cost").alias("cost"),
-        *[F.sum(F.col("sums")[i]).alias(f"x{i}") for i in range(len(features))],
-    ).collect()
-    moved = [c.copy() for c in starts]
-    costs = [0.0] * len(starts)
-    for r in sums:
-        moved[r["s"]][r["j"]] = [r[f"x{i}"] / r["n"] for i in range(len(features))]
-        costs[r["s"]] += r["cost"]
-    return moved, costs
-
-
-def _farthest(points: DataFrame, centres: list[list[float]], features: list[str]) -> list[float]:
-    """The point farthest from its nearest centre."""
-    distance = F.least(*[sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(features)) for c in centres], F.lit(float("inf")))
-    row = points.agg(F.max_by(F.struct(*features), F.struct(distance, *features)).alias("p")).first()["p"]
-    return [float(v) for v in row]
-
-
-class NotConverged(RuntimeError):
-    """No fixed point was reached: rounding keeps moving points between equally near centres."""
-
-
-def assign_clusters(
-    points: DataFrame,
-    features: list[str],
-    k: int = 5,
-    seed: int = 42,
-    order_by: str = "price",
-    key: str = "listing_id",
-    starts: int = 10,
-) -> DataFrame:
-    """``points`` with column ``cluster``: a converged k-means partition, numbered by ascending mean ``order_by``.
-
-    A single start can settle in a poor local minimum, so ``starts`` runs are seeded by k-means++ over all points and taken
-    on until their cost settles; each step is one pass over the cached points for all runs still moving. The run of least within-cluster
-    cost then takes steps until no point changes its cluster. An empty cluster gets the point farthest from its centre.
-    Fewer than ``k`` distinct points cannot be clustered.
-    """
-    # The rounds re-read the points; keep them in executor memory (spilling to disk) while they run.
-    cached = spread(points.select(key, order_by, *features)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if cached.select(*features).distinct().limit(k).count() < k:
-            raise ValueError(f"fewer than {k} distinct points")
-        runs = _seed_centres(cached, features, k, starts, seed, key)
-        costs, moving = [float("inf")] * starts, list(range(starts))
-        while moving:
-            moved, found = _lloyd_round(cached, [runs[s] for s in moving], features)
-            still = []
-            for s, centres, cost in zip(moving, moved, found):
-                if np.abs(centres - runs[s]).max() >= 1e-9 and cost < costs[s] * (1 - SETTLED):
-                    still.append(s)
-                runs[s], costs[s] = centres, cost
-            moving = still
-        centres, seen = runs[int(np.argmin(costs))].tolist(), set()
-        while True:
-            assigned = _nearest(centres, features)
-            means = [[m[f] for f in features] for m in _means(cached, assigned, features, order_by)]
-            whole = len(means) == k
-            while len(means) < k:
-                means.append(_farthest(cached, means, features))
-            if whole and cached.where(assigned != _nearest(means, features)).isEmpty():
-                break
-            if (state := str(means)) in seen:
-                raise NotConverged("k-means returned to centres it had before")
-            seen.add(state)
-            centres = means
-    finally:
-        cached.unpersist()
-    return points.withColumn("cluster", _nearest(means, features).cast("int"))
-
-
-def kmeans(points: DataFrame, features: list[str], key: str = "listing_id", **options) -> DataFrame:
-    """``(key, cluster)`` of :func:`assign_clusters`."""
-    return assign_clusters(points, features, key=key, **options).select(key, "cluster")
-
-
 def chosen_features(rows: DataFrame, features: list[str]) -> tuple[DataFrame, list[str]]:
-    """``rows`` with the columns that k-means takes for ``features``, two or more, and the names of those columns.
-
-    Numbers are standardised. A text feature gives a 0/1 column for each of its values but the first in code-point order.
-    """
+    """``rows`` with their numeric ``features`` standardised, and the columns that k-means takes for all of them, texts as they are."""
     if len(set(features)) < 2:
         raise ValueError("choose at least two features")
     kinds = dict(rows.dtypes)
-    texts = [f for f in features if kinds[f] == "string"]
-    numbers = [f for f in features if f not in texts]
-    out, names = (standardise(rows, numbers) if numbers else rows), [f"{f}_z" for f in numbers]
-    for f in texts:
-        values = [r[0] for r in rows.select(f).distinct().orderBy(f).collect()][1:]
-        out = out.withColumns({f"{f}_{i}": (F.col(f) == v).cast("double") for i, v in enumerate(values)})
-        names += [f"{f}_{i}" for i in range(len(values))]
-    return out, names
+    numbers = [f for f in features if kinds[f] != "string"]
+    return (standardise(rows, numbers) if numbers else rows), [f"{f}_z" if f in numbers else f for f in features]
 
 
 def most_frequent(rows: DataFrame, group: str, value: str, alias: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import forest, pricing, segments
+from lotwise.operators.kmeans import assign_clusters
 from lotwise.plans.market import listings
 from lotwise.session import job_dir
 from lotwise.sources import sinks
@@ -47,7 +48,7 @@ FROM r
 
 def _clusters(spark: SparkSession, data_dir: str, floor: float | None, seed: int) -> DataFrame:
     points = _points(spark, data_dir, floor)
-    return segments.assign_clusters(points, ["price_z", "engine_z"], k=5, seed=seed, order_by="price")
+    return assign_clusters(points, ["price_z", "engine_z"], k=5, seed=seed, order_by="price")
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def feature_choice_clusters(
 ) -> DataFrame:
     """Five market clusters by a free choice of features, texts such as the city included."""
     points, names = segments.chosen_features(clusterable(spark, data_dir), list(features))
-    return segments.kmeans(points, names)
+    return assign_clusters(points, names).select("listing_id", "cluster")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from lotwise.operators import forest
+from lotwise.operators import forest, segments
+from lotwise.operators.kmeans import assign_clusters
 from lotwise.plans import models as jobs
 from tests.compare import assert_same, duck
 
@@ -78,6 +79,28 @@ def test_kmeans_is_converged_and_near_the_best_of_ten_starts(spark, data_root, f
     assert wcss <= 1.05 * best
 
 
+def test_a_free_choice_of_features(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    got = jobs.feature_choice_clusters(spark, data_dir).join(jobs.cluster_features(spark, data_dir), "listing_id").join(
+        jobs.listings(spark, data_dir).select("listing_id", "price", "city", "transmission"), "listing_id").toPandas()
+    indicators = [(got[c] == v).to_numpy(float) for c in ("city", "transmission") for v in sorted(set(got[c]))[1:]]
+    points = np.column_stack([got["price_z"], got["engine_z"], *indicators])
+    cost = _check_partition(points, got["cluster"].to_numpy(), 5, got["price"].to_numpy())
+    rng = np.random.default_rng(7)
+    assert cost <= 1.05 * min(_lloyd(points, points[rng.choice(len(points), 5, replace=False)], 60) for _ in range(10))
+
+
+def test_a_text_with_very_many_values(spark):
+    """Three groups that differ in their numbers; every second row has a name of its own."""
+    rows = spark.range(200_000).selectExpr("id as listing_id", "cast(id % 3 as double) * 50 as price", "if(id % 2 = 0, concat('n', id), 'b') as city")
+    found = assign_clusters(rows, ["price", "city"], k=3, starts=2)
+    assert {tuple(r) for r in found.select("price", "cluster").distinct().collect()} == {(0.0, 0), (50.0, 1), (100.0, 2)}
+    with pytest.raises(ValueError):
+        assign_clusters(rows.where("listing_id < 2"), ["price", "city"], k=3)
+    with pytest.raises(ValueError):
+        segments.chosen_features(rows, ["city"])
+
+
 def test_profiles_follow_from_the_assignment(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     members = jobs.listings(spark, data_dir).join(jobs.kmeans_clusters(spark, data_dir), "listing_id").toPandas()
@@ -103,8 +126,6 @@ def test_samples_are_stable_and_whole(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     one = jobs.sample_listings(spark, data_dir).toPandas()
     rows = jobs.clusterable(spark, data_dir).repartition(7).orderBy("price")
-    from lotwise.operators import segments
-
     two = segments.sample_rows(rows.select(*one.columns), 5).toPandas()
     assert sorted(one["listing_id"]) == sorted(two["listing_id"]) and one["listing_id"].nunique() == 5
     stored = duck(CLUSTERABLE_SQL, data_dir).set_index("listing_id")
