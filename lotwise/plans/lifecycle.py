@@ -17,6 +17,7 @@ from lotwise.operators import market, pages, pricing
 from lotwise.schemas import LISTING_COLUMNS, LISTING_NAMES, STORED_LISTING_NAMES, ddl
 from lotwise.session import job_dir
 from lotwise.sources import sinks
+from lotwise.sources.keyed import KeyedTable
 from lotwise.sources.tables import read_table, table_path
 
 
@@ -86,6 +87,11 @@ def stored_listings(spark: SparkSession, data_dir: str, root: str) -> sinks.Vers
     return sinks.VersionedTable(spark, root, base_path=table_path(data_dir, "car_listings"))
 
 
+def updated_listings(spark: SparkSession, data_dir: str, root: str) -> KeyedTable:
+    """The same table kept under ``root`` for writes that also update stored rows."""
+    return KeyedTable(spark, root, read_table(spark, data_dir, "car_listings"), "listing_id")
+
+
 def insert_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored table after inserting the diff rows whose listing id it lacks; stored rows win."""
     root = out_dir or job_dir(spark, "insert_if_absent")
@@ -98,8 +104,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def listing_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored table after writing the diff rows in update mode, keeping each stored row's dealer cost."""
     root = out_dir or job_dir(spark, "listing_upsert")
-    table = stored_listings(spark, data_dir, f"{root}/car_listings")
-    sinks.upsert(table, snapshot_diff(spark, data_dir), "listing_id", not_null=["date_posted"], keep=["cost_basis"])
+    table = updated_listings(spark, data_dir, f"{root}/car_listings")
+    table.upsert(snapshot_diff(spark, data_dir), not_null=["date_posted"], keep=["cost_basis"])
     return table.read().select(*STORED_LISTING_NAMES)
 
 
@@ -203,7 +209,7 @@ def listing_table_catch_up(
     call that failed half-way is repeated whole and changes nothing twice.
     """
     root = out_dir or job_dir(spark, "listing_table_catch_up")
-    store, snapshots = stored_listings(spark, data_dir, f"{root}/car_listings"), _snapshots(spark, data_dir)
+    store, snapshots = updated_listings(spark, data_dir, f"{root}/car_listings"), _snapshots(spark, data_dir)
     done = [d.removeprefix("as_of=") for d in sinks.child_dirs(spark, f"{root}/applied")]
     state = _master(spark, data_dir)
     todo = lc.complete_runs(lc.runs_with_rows(_runs(spark, data_dir), snapshots)).withColumn("stamp", as_of_stamp()).orderBy("k")
@@ -218,7 +224,7 @@ def listing_table_catch_up(
         history = spark.read.parquet(path)
         accepted, _ = sinks.reject_missing(history, ["date_posted"])
         latest = accepted.groupBy("listing_id").agg(F.max_by(F.struct(*LISTING_NAMES), "k").alias("row")).select("row.*")
-        sinks.upsert(store, latest, "listing_id", not_null=["date_posted"], keep=["cost_basis"])
+        store.upsert(latest, not_null=["date_posted"], keep=["cost_basis"])
         states = history.where(F.col("status") != "sold").select(as_of_stamp().alias("as_of"), *LISTING_NAMES)
         states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(f"{root}/state")
         for r in runs:

@@ -194,19 +194,3 @@ def insert_if_absent(table: VersionedTable, rows: DataFrame, key: str, not_null:
     fresh = fresh.select(*[(F.col(c) if c in fresh.columns else F.lit(None)).cast(t).alias(c) for c, t in stored.dtypes])
     table.append(fresh)
     return refused
-
-
-def upsert(table: VersionedTable, rows: DataFrame, key: str, not_null: list[str], keep: list[str]) -> DataFrame:
-    """Replace the stored row of each key in ``rows`` and add unseen keys, writing a new version.
-
-    Stored columns in ``keep`` (such as a dealer cost) are kept for updated keys and null for new ones. Rows with a
-    null in ``not_null`` are refused and returned. Repeating the write gives the same table.
-    """
-    ok, refused = reject_missing(rows, not_null)
-    stored = table.read()
-    kept = stored.select(key, *keep)
-    updated = ok.join(kept, key, "left")
-    untouched = stored.join(ok.select(key), key, "left_anti")
-    merged = untouched.unionByName(updated.select(*[F.col(c).cast(t).alias(c) for c, t in stored.dtypes]))
-    table.replace(merged)
-    return refused

@@ -1,7 +1,7 @@
 """The listing state maintained continuously as crawl snapshots land.
 
-Each micro-batch of snapshot rows is first staged under its batch id, by run (rewritten, never duplicated, if the batch is
-replayed after a restart). Then the states are brought up to date from the oldest complete run that got rows or was not
+Each micro-batch of snapshot rows is first staged in a folder for each run, under its batch id (rewritten, never duplicated, if
+the batch is replayed after a restart), so that later batches read the runs they need and no others. Then the states are brought up to date from the oldest complete run that got rows or was not
 applied yet: the replay starts from the state before that run, and each run's state is written under its ``as_of``. So a
 run's rows count whenever they arrive, however late and in however many pieces, and runs apply in ``as_of`` order.
 """
@@ -33,18 +33,21 @@ class StateStore:
         self.out_dir = out_dir.rstrip("/")
         self.master = master
 
-    def staged(self) -> DataFrame:
-        if not sinks.child_dirs(self.spark, f"{self.out_dir}/staged"):
-            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.out_dir}/staged")
+    def staged_runs(self) -> list[int]:
+        """The runs that have rows, by the names of their folders."""
+        return [int(n[7:]) for n in sinks.child_dirs(self.spark, f"{self.out_dir}/staged") if n.startswith("run_id=") and n[7:].isdigit()]
 
-    def stage(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{self.out_dir}/staged/batch={batch_id}")
+    def staged(self, run_ids: list[int]) -> DataFrame:
+        """The staged rows of these runs, which must have some; no other run's folder is opened."""
+        folder = f"{self.out_dir}/staged"
+        found = self.spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", folder).parquet(*[f"{folder}/run_id={i}" for i in run_ids])
+        return found.drop("batch")
 
-    def run_ids(self, batch_id: int) -> set[int]:
-        """The runs that a staged batch has rows of."""
-        names = sinks.child_dirs(self.spark, f"{self.out_dir}/staged/batch={batch_id}")
-        return {int(n[7:]) for n in names if n.startswith("run_id=") and n[7:].isdigit()}
+    def stage(self, batch: DataFrame, batch_id: int) -> set[int]:
+        """Add a batch's rows to their runs and return the ids of those. The same batch again replaces its own rows only."""
+        rows = batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows.partitionBy("run_id", "batch").parquet(f"{self.out_dir}/staged")
+        return {r["run_id"] for r in batch.select("run_id").distinct().collect()}  # one row per crawl
 
     def _marks(self) -> list[dt.datetime]:
         marks = sinks.child_dirs(self.spark, f"{self.out_dir}/progress")
@@ -63,15 +66,15 @@ class StateStore:
 
     def apply(self, runs: DataFrame, landed: set[int] = frozenset()) -> list[int]:
         """Apply the complete runs from the oldest one that is new or in ``landed``; returns the ids of those applied."""
-        staged, marks = self.staged(), set(self._marks())
-        known = lc.complete_runs(lc.runs_with_rows(runs, staged)).orderBy("k").collect()  # one row per crawl
+        marks = set(self._marks())
+        known = lc.complete_runs(runs.where(F.col("run_id").isin(self.staged_runs()))).orderBy("k").collect()  # one row per crawl
         first = next((r["k"] for r in known if r["as_of"] not in marks or r["run_id"] in landed), None)
         if first is None:
             return []
         chosen = known[first - 1 :]
         ids = [r["run_id"] for r in chosen]
         todo = runs.where(F.col("run_id").isin(ids))
-        history = lc.replay_history(self.state(before=chosen[0]["as_of"]), todo, staged.where(F.col("run_id").isin(ids)))
+        history = lc.replay_history(self.state(before=chosen[0]["as_of"]), todo, self.staged(ids))
         states = history.where(F.col("status").isin("new", "present")).select(
             F.date_format("as_of", "yyyyMMdd'T'HHmmssSSSSSS").alias("as_of"), *LISTING_NAMES
         )
@@ -89,8 +92,7 @@ class StateStore:
 
 def _on_batch(store: StateStore, runs: DataFrame):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.stage(batch, batch_id)
-        store.apply(runs, store.run_ids(batch_id))
+        store.apply(runs, store.stage(batch, batch_id))
 
     return apply
 

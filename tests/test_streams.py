@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import lifecycle as lc
 from lotwise.plans import feeds, flow, lifecycle, pages
-from lotwise.schemas import STORED_LISTING_NAMES
+from lotwise.schemas import LISTING_COLUMNS, STORED_LISTING_NAMES
 from lotwise.sources import sinks
 from lotwise.streaming import fuel, snapshots
 from lotwise.streaming import pages as page_stream
@@ -107,6 +108,22 @@ def test_snapshot_stream_takes_runs_in_pieces_and_rows_that_land_late(spark, dat
     assert state.exceptAll(final).count() == 0 and final.exceptAll(state).count() == 0 < final.count()
 
 
+def test_a_batch_reads_the_runs_it_needs(spark, scratch):
+    """Made-up rows of three runs; the last batch brings one more row of the newest run."""
+    runs = spark.createDataFrame([(i, "Sedan", dt.datetime(2025, 3, i), "complete") for i in (1, 2, 3)], "run_id bigint, body_type string, as_of timestamp_ntz, outcome string")
+    master = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in LISTING_COLUMNS))
+    store = snapshots.StateStore(spark, scratch, master)
+    rows = lambda *found: spark.createDataFrame(
+        [(r, dt.datetime(2025, 3, r), None, i, "Sedan", str(i), *["1"] * 10) for r, i in found], snapshots.SNAPSHOT_SCHEMA)
+    assert store.apply(runs, store.stage(rows((1, 7), (2, 7), (3, 7)), 0)) == [1, 2, 3]
+    landed = store.stage(rows((3, 8)), 1)
+    assert landed == {3} == store.stage(rows((3, 8)), 1)  # a batch that is repeated after a restart
+    read = {f.split("run_id=")[1][0] for f in store.staged([3]).inputFiles()}
+    assert read == {"3"} and store.staged([3]).count() == 2
+    assert store.apply(runs, landed) == [3]
+    assert {r.listing_id: r.status for r in store.state().collect()} == {7: "present", 8: "new"}
+
+
 def test_daily_flow_goes_on_from_the_day_before(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.001"
     first = {r["step"]: r["rows"] for r in flow.daily_flow(spark, data_dir, f"{scratch}/out", due=["registrations"]).collect()}
@@ -114,6 +131,6 @@ def test_daily_flow_goes_on_from_the_day_before(spark, data_root, scratch):
     flow.daily_flow(spark, data_dir, f"{scratch}/out", due=[])
     listings = f"{scratch}/out/market/listings"
     assert len(sinks.child_dirs(spark, f"{listings}/applied")) == 2
-    one_by_one = lifecycle.stored_listings(spark, data_dir, f"{listings}/car_listings").read().select(*STORED_LISTING_NAMES)
+    one_by_one = lifecycle.updated_listings(spark, data_dir, f"{listings}/car_listings").read().select(*STORED_LISTING_NAMES)
     at_once = lifecycle.listing_table_catch_up(spark, data_dir, f"{scratch}/other", most_runs=2)
     assert one_by_one.exceptAll(at_once).count() == 0 and at_once.exceptAll(one_by_one).count() == 0
