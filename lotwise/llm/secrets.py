@@ -56,7 +56,13 @@ def is_identifier(run: str, vocabulary: tiktoken.Encoding) -> bool:
     words = LETTERS.findall(run)
     # The vocabulary knows words best in small letters and behind a space.
     tokens = vocabulary.encode_ordinary("".join(f" {word.lower()}" for word in words))
-    return len(set(run)) < LEAST_DIFFERENT or sum(map(len, words)) >= CHARS_PER_TOKEN * len(tokens)
+    if len(set(run)) < LEAST_DIFFERENT or sum(map(len, words)) >= CHARS_PER_TOKEN * len(tokens):
+        return True
+    # A path may have many short parts. They are names if the vocabulary has most of them whole, which it rarely does
+    # with three random letters or more.
+    longer = [word for word in words if len(word) >= 3]
+    whole = sum(any(len(vocabulary.encode_ordinary(space + word.lower())) == 1 for space in ("", " ")) for word in longer)
+    return len(longer) >= 3 and 2 * whole > len(longer)
 
 
 def looks_random(run: str, vocabulary: tiktoken.Encoding) -> bool:

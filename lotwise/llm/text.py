@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Collection, Iterator, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lower-cases A-Z and turns every other ASCII character but letters and digits into a space; other bytes stay.
@@ -38,6 +38,16 @@ def slices(texts: Sequence[str | None], most_chars: int = 4_000_000) -> Iterator
         yield texts[start:]
 
 
+def unused_names(docs: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores behind it as it takes to differ from all columns of ``docs``."""
+    taken, free = {c.lower() for c in docs.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def word_bytes(words: Collection[str]) -> int:
     """About how much memory a dictionary of short strings takes that has ``words`` for keys."""
     return 160 * len(words) + 2 * sum(map(len, words))

@@ -89,12 +89,17 @@ def fit(transcripts: Iterable[tuple[list[str], list[str], list[bool]]]) -> RoleM
         first[path[:1]] += 1
         np.add.at(follows, (path[:-1], path[1:]), 1)
         np.add.at(shapes, (path, [r[3] for r in row]), 1)
-    # "?" stands for marks that were not seen in training: equally likely whenever a line begins a turn.
-    names = {m for m, _ in marks} | {"", "?"}
+    names = {m for m, _ in marks} | {""}
     shown = {m: np.array([marks[m, s] + ADDED for s in range(size)]) for m in names}
     total = sum(shown.values())
     log = lambda counts: np.log(counts / counts.sum(-1, keepdims=True))
-    return RoleModel(roles, log(first), log(follows), {m: np.log(c / total) for m, c in shown.items()}, log(shapes))
+    known = {m: np.log(c / total) for m, c in shown.items()}
+    # "?" stands for marks that were not seen in training. Any role may have one, so it weighs the same in all states that begin
+    # a turn. Within a turn it is as rare as marks are there that only one line has.
+    once = sum(n for (m, s), n in marks.items() if m and s % 2 and sum(marks[m, t] for t in range(size)) == 1)
+    lines = sum(marks.values()) + 1
+    known["?"] = np.log(np.where(np.arange(size) % 2 == 0, 1.0, (once + ADDED) / lines))
+    return RoleModel(roles, log(first), log(follows), known, log(shapes))
 
 
 def train(transcripts: DataFrame, most: int = MOST_TRANSCRIPTS) -> RoleModel:

@@ -90,6 +90,12 @@ CHATS = [
 ] * 10
 
 
+def test_marks_that_no_training_transcript_has(spark):
+    rows = spark.createDataFrame([("Customer: what is it?\nAgent: a test\nCustomer: good\nAgent: bye",)], "text string")
+    turns = parse_transcripts(rows, fit(CHATS)).first().turns
+    assert [(t.role, t.content) for t in turns] == [("user", "what is it?"), ("bot", "a test"), ("user", "good"), ("bot", "bye")]
+
+
 def test_turns_are_recovered_with_and_without_marks(spark):
     rows = spark.createDataFrame(
         [(0, "User: what is it?\nAI: a test\n\nUser: good"), (1, None), (2, " \n"), (3, "what is it?\nAI: a test")], "id int, text string"
@@ -105,8 +111,11 @@ def test_turns_are_recovered_with_and_without_marks(spark):
 
 
 def test_pipeline_stages_handle_odd_rows(spark, sf001):
-    columns = ["doc_id", "text", "lang", "source", "n_chars"]
-    for rows in (documents(spark).select(columns), documents(spark).select(columns).limit(0)):
+    # Further columns, called like what the stages work with.
+    helpers = ["_toxicity", "_digest", "_id", "score", "digest", "key", "found_id", "fingerprint", "component_id", "matches", "KEY_"]
+    columns = ["doc_id", "text", "lang", "source", "n_chars", *helpers]
+    whole = documents(spark).drop("score").withColumns({c: F.lit("x") for c in helpers}).select(columns)
+    for rows in (whole, whole.limit(0)):
         docs = rows
         for name, stage in corpus_pipeline.STAGES[:-1]:
             docs = stage(spark, docs, sf001)
