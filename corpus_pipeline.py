@@ -2,7 +2,7 @@
 
 Toxic documents go, one document of each group of near-duplicates stays, documents with benchmark passages go, secrets are
 blanked out, and what is left is encoded to token ids. Each stage is written as Parquet and read again by the next, so
-a failed run loses one stage at most.
+a failed run loses one stage at most. Documents may have any further columns, under any name; all stages but the last keep them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.positions import item_matches
 from lotwise.llm.secrets import redact_secrets
 from lotwise.llm.simhash import near_duplicates
-from lotwise.llm.text import tokenizer_file
+from lotwise.llm.text import tokenizer_file, unused_names
 from lotwise.llm.toxicity import TOXIC, score_toxicity, train
 from lotwise.llm.word_bpe import encode_text
 from lotwise.session import job_dir
@@ -26,7 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     Null and empty texts stay unless most labelled documents are toxic.
     """
     machine = train(docs, read_table(spark, data_dir, "labels"))
-    return score_toxicity(docs, machine, out="_toxicity").where(F.col("_toxicity") < TOXIC).select(docs.columns)
+    (score,) = unused_names(docs, "score")
+    return score_toxicity(docs, machine, out=score).where(F.col(score) < TOXIC).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,19 +35,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Different texts that share an id are documents of their own. Texts without words are near-duplicates of each other. Documents without an id cannot be told apart and all stay.
     """
-    marked = docs.where("doc_id is not null").withColumn("_digest", F.xxhash64("text"))
-    groups = near_duplicates(marked.withColumn("_key", F.struct("doc_id", "_digest")), "_key", shingle=4, radius=4)
-    first = groups.where("_key = component_id").select("_key.*")
-    kept = marked.join(first, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
+    digest, key = unused_names(docs, "digest", "key")
+    marked = docs.where("doc_id is not null").withColumn(digest, F.xxhash64("text"))
+    groups = near_duplicates(marked.withColumn(key, F.struct("doc_id", digest)), key, shingle=4, radius=4)
+    first = groups.where(F.col(key) == F.col("component_id")).select(f"{key}.*")
+    kept = marked.join(first, ["doc_id", digest], "left_semi").dropDuplicates(["doc_id", digest])
     return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without any ten-word window of a benchmark item; null and empty texts have none."""
-    digest = F.xxhash64("text")
-    found = item_matches(docs.withColumn("_digest", digest), read_table(spark, data_dir, "benchmark"), ["doc_id", "_digest"])
-    leaks = found.where(F.size("matches") > 0).select(F.col("doc_id").alias("_id"), "_digest").distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_anti")
+    found_id, digest = unused_names(docs, "found_id", "digest")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias(digest))
+    found = item_matches(keyed, read_table(spark, data_dir, "benchmark"), ["doc_id", digest])
+    leaks = found.where(F.size("matches") > 0).select(F.col("doc_id").alias(found_id), digest).distinct()
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col(found_id)) & (F.xxhash64(docs["text"]) == F.col(digest)), "left_anti")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
