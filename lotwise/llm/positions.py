@@ -101,33 +101,40 @@ class Windows:
         self.groups = [(np.array([i for i, _ in r]), np.array([w for _, w in r])) for r in rows.values()]
 
 
+def _off(where: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How far the nearest of the positions ``where`` within [low, high) lies from each place."""
+    at = np.searchsorted(where, np.clip(place, low, high - 1))
+    sides = where[np.minimum(at, len(where) - 1)], where[np.maximum(at - 1, 0)]
+    return np.minimum(*[np.where((near >= low) & (near < high), np.abs(near - place), 1 << 40) for near in sides])
+
+
 def _align(postings, words: np.ndarray, count: np.ndarray, stops: np.ndarray, slack: int):
-    """Where a window occurs in a segment: its starts, and how far its worst-placed word lies from its place."""
+    """Where a window occurs in a segment: documents, starts, and how far the worst-placed word lies from its place.
+
+    A start counts if each word of the window lies within ``slack`` of its place in the same document, and no start beside
+    it fits better. That depends on the document alone; the rarest word only tells where to look.
+    """
     order = np.argsort(count, kind="stable")
-    start = postings(words[order[0]]) - order[0]
-    doc = np.searchsorted(stops, start + order[0], "right")
-    low, high = np.concatenate([[0], stops])[doc], stops[doc]
-    gap = np.zeros(len(start), np.int64)
-    if not slack:
-        fits = (start >= low) & (start + len(words) <= high)
-        start, gap = start[fits], gap[fits]
+    found = postings(words[order[0]])
+    doc, start = np.searchsorted(stops, found, "right"), found - order[0]
+    edges = np.concatenate([[0], stops])
     for i in order[1:]:
         if not len(start):
             break
-        where, place = postings(words[i]), start + i
-        at = np.searchsorted(where, place)
-        after, before = where[np.minimum(at, len(where) - 1)], where[np.maximum(at - 1, 0)]
-        if slack:
-            off = np.full(len(start), slack + 1)
-            for near in (after, before):
-                off = np.minimum(off, np.where((near >= low) & (near < high), np.abs(near - place), slack + 1))
-            gap = np.maximum(gap, off)
-            fits = gap <= slack
-            low, high = low[fits], high[fits]
-        else:
-            fits = after == place
-        start, gap = start[fits], gap[fits]
-    return start, gap
+        # The rarest word may itself be off by the slack, so others may seem off by twice as much.
+        fits = _off(postings(words[i]), start + i, edges[doc], edges[doc + 1]) <= 2 * slack
+        doc, start = doc[fits], start[fits]
+    if not slack or not len(start):
+        return doc, start, np.zeros(len(start), np.int64)
+    start = (start[:, None] + np.arange(-slack, slack + 1)).ravel()
+    doc, start = np.unique(np.stack([np.repeat(doc, 2 * slack + 1), start]), axis=1)
+    gap = np.max([_off(postings(w), start + i, edges[doc], edges[doc + 1]) for i, w in enumerate(words)], axis=0)
+    doc, start, gap = (x[gap <= slack] for x in (doc, start, gap))
+    beside = (np.diff(start) == 1) & (np.diff(doc) == 0)
+    worse = np.zeros(len(start), bool)
+    worse[1:] |= beside & (gap[1:] > gap[:-1])
+    worse[:-1] |= beside & (gap[:-1] > gap[1:])
+    return doc[~worse], start[~worse], gap[~worse]
 
 
 def _search(segment: dict, windows: Windows, slack: int) -> list[list[dict]]:
@@ -142,17 +149,15 @@ def _search(segment: dict, windows: Windows, slack: int) -> list[list[dict]]:
     begins = np.concatenate([[0], ends[:-1]])
     count = np.where(at >= 0, (ends - begins)[at], 0) if len(ends) else np.zeros(len(at), np.int64)
     postings = lambda w: positions[begins[at[w]] : ends[at[w]]].astype(np.int64)
-    hits: dict[tuple[int, int, int], list[int]] = {}
+    hits: dict[tuple[int, int, int], set[tuple[int, int]]] = {}
     for items, words in windows.groups:
         size, counts = words.shape[1], count[words]
         for i in np.flatnonzero(counts.min(1) > 0):
-            starts, gaps = _align(postings, words[i], counts[i], stops, slack)
-            for start, gap in zip(starts.tolist(), gaps.tolist()):
-                hits.setdefault((int(items[i]), gap, size), []).append(start)
-    for (item, gap, size), starts in hits.items():
-        starts = np.unique(starts)
-        # A window that begins outside its document, as a near match may, belongs to the one that holds its middle.
-        doc = np.minimum(np.searchsorted(stops, starts + size // 2, "right"), len(stops) - 1)
+            docs, starts, gaps = _align(postings, words[i], counts[i], stops, slack)
+            for doc, start, gap in zip(docs.tolist(), starts.tolist(), gaps.tolist()):
+                hits.setdefault((int(items[i]), gap, size), set()).add((doc, start))
+    for (item, gap, size), places in hits.items():
+        doc, starts = np.array(sorted(places)).T
         breaks = np.flatnonzero((np.diff(starts) > size) | (np.diff(doc) > 0)) + 1
         for run, d in zip(np.split(starts, breaks), doc[np.concatenate([[0], breaks])]):
             base, end = (int(stops[d - 1]) if d else 0), int(stops[d])
@@ -166,7 +171,7 @@ def find_windows(index: DataFrame, items: DataFrame, width: int = 10, slack: int
 
     A window is ``width`` consecutive words of an item, or a shorter item whole. An exact match has ``gap`` 0; with
     ``slack`` above 0, windows also match whose words each lie within so many words of their place, and ``gap`` is the
-    farthest. Returns the key columns of each document, ``n_words`` and ``matches``: item (as text), first word, end and
+    farthest. What matches in a document does not depend on the documents indexed with it. Returns the key columns of each document, ``n_words`` and ``matches``: item (as text), first word, end and
     gap. Items without words or id match nothing; without items every document has an empty list.
 
     Items are searched for in blocks of bounded size, each against every segment.
@@ -211,10 +216,15 @@ def find_windows(index: DataFrame, items: DataFrame, width: int = 10, slack: int
 
         return index.mapInArrow(search, schema)
 
-    found = block(0)
-    if blocks > 1:
-        for b in range(1, blocks):
-            found = found.unionByName(block(b))
+    if blocks == 1:
+        found = block(0)
+    else:
+        # Each block is searched for and stored before the next is read, so one block's windows are in memory at a time.
+        spark = index.sparkSession
+        path = job_dir(spark, "windows")
+        for b in range(blocks):
+            block(b).write.parquet(f"{path}/{b}")
+        found = spark.read.schema(schema).parquet(*[f"{path}/{b}" for b in range(blocks)])
         found = found.groupBy("segment", "place").agg(
             F.first("key").alias("key"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")
         )

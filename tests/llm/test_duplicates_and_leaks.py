@@ -147,3 +147,27 @@ def test_near_windows_report_how_far_words_moved(spark):
     texts = ["so alpha beta gamma delta it is", "so alpha beta and gamma delta it is", "delta gamma and so on beta then alpha"]
     rows = item_matches(documents(spark, texts, extra=False), item, ["doc_id"], slack=1).collect()
     assert {r.doc_id: sorted({m.gap for m in r.matches}) for r in rows} == {0: [0], 1: [1], 2: []}
+
+
+def near_gaps(words, terms, slack):
+    """The gaps of the best-placed starts of a window among ``words``, by trying every start."""
+    gaps = {}
+    for s in range(-slack, len(words) + slack):
+        far = [min((abs(s + i - j) for j, w in enumerate(words) if w == t), default=99) for i, t in enumerate(terms)]
+        gaps[s] = max(far)
+    return {g for s, g in gaps.items() if g <= slack and g <= min(gaps.get(s - 1, 99), gaps.get(s + 1, 99))}
+
+
+def test_near_windows_do_not_depend_on_other_documents(spark):
+    rng = random.Random(5)
+    items = {str(i): [rng.choice("abcdef") for _ in range(rng.randint(1, 5))] for i in range(6)}
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(0, 12))) for _ in range(120)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id string, text string")
+    want = {
+        d: {(i, g) for i, terms in items.items() for g in near_gaps(text.split(), terms, 2)} for d, text in enumerate(texts)
+    }
+    for parts in (1, 3, 50):
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), parts), "doc_id int, text string")
+        rows = item_matches(docs, table, ["doc_id"], slack=2).collect()
+        assert {r.doc_id: {(m.item_id, m.gap) for m in r.matches} for r in rows} == want
+        assert all(0 <= m.start < m.stop <= r.n_words for r in rows for m in r.matches)
