@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FORECAST_SCHEMA = "city STRING, metric STRING, ds DATE, yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE"
+BACKTEST_SCHEMA = (
+    "city STRING, metric STRING, week DATE, actual DOUBLE, last_value DOUBLE, yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE"
+)
+BACKTEST_COLUMNS = [c.split()[0] for c in BACKTEST_SCHEMA.split(", ")]
 HORIZON_WEEKS = 12
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -127,6 +131,38 @@ def weekly_forecast(series: DataFrame, metrics: list[str], min_weeks: int, horiz
     return long.groupBy("city", "metric").applyInPandas(_forecast_groups(min_weeks, horizon, shift_days), FORECAST_SCHEMA)
 
 
+def backtest(series: DataFrame, metrics: list[str], min_weeks: int = 20, horizon: int = HORIZON_WEEKS) -> DataFrame:
+    """Each city's last ``horizon`` weekly values beside their forecasts from the weeks before.
+
+    ``last_value``, the value of the last week before them, is the forecast to beat. Cities with fewer than ``min_weeks``
+    weeks are left out.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        if len(pdf) < max(min_weeks, horizon + 2):
+            return pd.DataFrame(columns=BACKTEST_COLUMNS)
+        ds, y = pd.to_datetime(pdf["ds"]).to_numpy(), pdf["y"].to_numpy(dtype=float)
+        days = ((ds - ds[0]) / np.timedelta64(1, "D")).astype(float)
+        bands = fit_and_forecast(days[:-horizon], y[:-horizon], days[-horizon:])
+        held = pdf.tail(horizon)
+        values = [held["city"], held["metric"], held["ds"], held["y"], y[-horizon - 1], *[b[-horizon:] for b in bands]]
+        return pd.DataFrame(dict(zip(BACKTEST_COLUMNS, values)))
+
+    long = long_series(series, metrics).where(F.col("y").isNotNull())
+    return long.groupBy("city", "metric").applyInPandas(run, BACKTEST_SCHEMA)
+
+
+def forecast_errors(tested: DataFrame) -> DataFrame:
+    """Per city and metric: mean absolute error of the forecast and of the last value, and the share of weeks in the band."""
+    inside = F.col("actual").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    return tested.groupBy("city", "metric").agg(
+        F.avg(F.abs(F.col("actual") - F.col("yhat"))).alias("forecast_error"),
+        F.avg(F.abs(F.col("actual") - F.col("last_value"))).alias("last_value_error"),
+        F.avg(inside.cast("double")).alias("share_in_band"),
+    )
+
+
 def outlook(series: DataFrame, metrics: list[str], min_weeks: int, horizon: int = HORIZON_WEEKS) -> DataFrame:
     """The ``horizon`` weekly forecasts after the history, each dated by its week's Sunday and numbered from 1."""
     last = series.groupBy("city").agg(F.max("week").alias("last"))

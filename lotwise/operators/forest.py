@@ -15,8 +15,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions import key_hash
-from lotwise.operators.market import PRICE_FLOOR
+from lotwise.functions import days_between, key_hash
+from lotwise.operators.market import PRICE_FLOOR, above_floor
 from lotwise.operators.segments import complete_rows
 from lotwise.session import spread
 
@@ -92,6 +92,22 @@ def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select("listing_id", F.col("label").alias("time_to_sell"), "predicted")
 
 
+def unsold_outlook(model: PipelineModel, live: DataFrame, floor: float = PRICE_FLOOR) -> DataFrame:
+    """Predicted days to sell of each live listing against the days since it was posted (``date_posted`` to ``as_of``).
+
+    Missing numbers, and prices not above ``floor``, are predicted with the median; a missing or unseen city or transmission
+    counts as none of the known ones. ``overdue`` is null where the posting time is.
+    """
+    asked = F.when(above_floor("price", floor), F.col("price"))
+    numbers = [asked.alias("price"), *[F.col(c).cast("double").alias(c) for c in NUMERIC[1:]]]
+    listed = days_between("as_of", "date_posted").alias("days_listed")
+    rows = live.select("listing_id", "title", F.col("price").alias("asked"), listed, *numbers, *CATEGORICAL)
+    return model.transform(rows).select(
+        "listing_id", "title", F.col("asked").alias("price"), "days_listed", F.col("predicted").alias("predicted_days"),
+        (F.col("days_listed") > F.col("predicted")).alias("overdue"),
+    )
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """One row: train and test row counts and the R² of the forest on the test rows.
 

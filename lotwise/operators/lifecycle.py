@@ -58,6 +58,12 @@ def first_complete_run(runs: DataFrame) -> DataFrame:
     return complete_runs(runs).where(F.col("k") == 1).select("run_id", "as_of")
 
 
+def last_complete_run(runs: DataFrame) -> DataFrame:
+    """The complete run with the largest ``as_of``, as one row of ``run_id`` and ``as_of``."""
+    newest = F.max_by(F.struct("run_id", "as_of"), F.struct("as_of", "run_id")).alias("run")
+    return runs.where(F.col("outcome") == "complete").agg(newest).where("run is not null").select("run.*")
+
+
 def snapshot_of(snapshots: DataFrame, run: DataFrame) -> DataFrame:
     """The raw rows of the run(s) in ``run``, with the run's ``as_of``."""
     return snapshots.drop("as_of").join(run.select("run_id", "as_of"), "run_id")
@@ -299,6 +305,40 @@ def full_prices(snapshots: DataFrame) -> DataFrame:
     return priced.where("listing_id is not null and price is not null")
 
 
+def live_ads(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ads of the last complete run that stored rows, one per listing: its id, title and price in rupees."""
+    run = last_complete_run(runs_with_rows(runs, snapshots))
+    rows = snapshot_of(snapshots.select("run_id", "listing_id", "pos", "title", "price"), run)
+    first = first_per_listing(rows.drop("as_of"))
+    return first.select("listing_id", blank_to_null("title").alias("title"), full_price_from_text("price").alias("price"))
+
+
+def selling_times(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every ad that began in a replayed history: its title, whole days until it was sold or last seen, and which of both.
+
+    A listing that returns after it was sold is a new ad.
+    """
+    turns = history.where(F.col("status").isin("new", "sold"))
+    ahead = F.lead("as_of").over(Window.partitionBy("listing_id").orderBy("k"))
+    ads = turns.withColumn("sold_at", ahead).where("status = 'new' and title is not null")
+    now = last_complete_run(runs).select(F.col("as_of").alias("now"))  # one row
+    days = F.floor(days_between(F.coalesce("sold_at", "now"), "date_posted")).cast("int")
+    return ads.crossJoin(F.broadcast(now)).select("title", days.alias("day"), F.col("sold_at").isNotNull().alias("sold"))
+
+
+def unsold_shares(ads: DataFrame) -> DataFrame:
+    """Per title and day of a sale, the share of ads that stay unsold beyond that day.
+
+    An ad that is not yet sold counts among those at risk up to its age, so young stock does not pass for quick sales. The
+    windows run over one row per title and day.
+    """
+    per_day = ads.groupBy("title", "day").agg(F.count("*").alias("ads"), F.count_if("sold").alias("sold"))
+    at_risk = F.sum("ads").over(Window.partitionBy("title").orderBy(F.desc("day")))
+    sales = per_day.withColumn("at_risk", at_risk).where("sold > 0")
+    left = F.product(1 - F.col("sold") / F.col("at_risk")).over(Window.partitionBy("title").orderBy("day"))
+    return sales.select("title", "day", "at_risk", "sold", left.alias("unsold_share"))
+
+
 def price_changes(prices: DataFrame) -> DataFrame:
     """The runs in which a listing's price differs from the one before, with both prices and the relative change."""
     before = F.lag("price").over(Window.partitionBy("listing_id").orderBy("as_of", "run_id"))

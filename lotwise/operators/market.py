@@ -240,3 +240,56 @@ def weekly_market_series(listings: DataFrame, floor: float | None = PRICE_FLOOR)
 def weekly_price_series(listings: DataFrame) -> DataFrame:
     """Mean price per week and city with no price floor, as the seasonal dashboard view uses it."""
     return weekly_market_series(listings, floor=None).select("week", "city", "avg_price")
+
+
+def price_against_others(ads: DataFrame, floor: float = PRICE_FLOOR) -> DataFrame:
+    """Each ad's price beside the median price of the other ads with its title, which name model and year.
+
+    Ads without a title or a price above ``floor`` are left out. The median follows from the counts of each title's distinct
+    prices: without one ad of a price, every rank from that ad's on moves up by one. So no ad meets the others one by one.
+    """
+    kept = ads.where((F.col("title") != "") & above_floor("price", floor))
+    title = Window.partitionBy("title")
+    prices = kept.groupBy("title", "price").agg(F.count("*").alias("ads")).select(
+        "title",
+        "price",
+        F.sum("ads").over(title.orderBy("price")).alias("rank"),  # of the last ad with this price
+        (F.sum("ads").over(title) - 1).alias("comparables"),
+    )
+    low = F.expr("(comparables + 1) div 2")  # rank of the middle price, or the lower of two
+    for step in range(3):
+        prices = prices.withColumn(f"at_{step}", F.min(F.when(F.col("rank") >= low + step, F.col("price"))).over(title))
+    lower = F.when(low < F.col("rank"), F.col("at_0")).otherwise(F.col("at_1"))
+    upper = F.when(low + 1 < F.col("rank"), F.col("at_1")).otherwise(F.col("at_2"))
+    median = F.when(F.col("comparables") % 2 == 1, lower).otherwise((lower + upper) / 2)
+    market_price = F.when(F.col("comparables") > 0, median)
+    priced = prices.select("title", "price", "comparables", market_price.alias("market_price"))
+    return kept.join(priced, ["title", "price"]).select(
+        "listing_id", "title", "price", "comparables", "market_price", (F.col("price") / F.col("market_price") - 1).alias("difference")
+    )
+
+
+def fuel_market(listings: DataFrame, fuel_prices: DataFrame) -> DataFrame:
+    """Listings, their share and days to sell per month and fuel type, with the mean pump prices in force when they were posted.
+
+    A pump price holds from its effective date until the next one. Listings are summed up per day before they meet the
+    prices, so the window that carries prices forward runs over calendar days only, however many listings there are.
+    """
+    pumps = {"petrol_price": "premier_euro_5", "diesel_price": "hi_cetane_diesel_euro_5"}
+    posted = listings.where("date_posted is not null and fuel is not null")
+    days_to_sell = nan_to_null("time_to_sell")
+    daily = posted.groupBy(F.to_date("date_posted").alias("day"), "fuel").agg(
+        F.count("*").alias("n"), F.sum(days_to_sell).alias("days"), F.count(days_to_sell).alias("sold")
+    )
+    changes = fuel_prices.select(F.to_date("effective_date").alias("day"), *[nan_to_null(c).alias(p) for p, c in pumps.items()])
+    calendar = daily.select("day").distinct().unionByName(changes, allowMissingColumns=True)
+    calendar = calendar.groupBy("day").agg(*[F.max(p).alias(p) for p in pumps])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_force = calendar.select("day", *[F.last(p, ignorenulls=True).over(so_far).alias(p) for p in pumps])
+    monthly = daily.join(in_force, "day").groupBy(month_start("day").alias("month"), "fuel").agg(
+        F.sum("n").alias("listings"),
+        F.try_divide(F.sum("days"), F.sum("sold")).alias("avg_time_to_sell"),
+        *[F.try_divide(F.sum(F.col(p) * F.col("n")), F.sum(F.when(F.col(p).isNotNull(), F.col("n")))).alias(p) for p in pumps],
+    )
+    share = F.col("listings") / F.sum("listings").over(Window.partitionBy("month"))
+    return monthly.select("month", "fuel", "listings", share.alias("share"), "avg_time_to_sell", *pumps)

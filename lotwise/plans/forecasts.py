@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import forecast
 from lotwise.plans.market import weekly_market_series, weekly_price_series
+from lotwise.session import job_dir
 
 
 def weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,19 @@ def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.outlook(weekly_market_series(spark, data_dir), ["listings", "avg_price"], min_weeks=8)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecasts of each city's last twelve weeks from the weeks before, beside what was observed.
+
+    The weeks are written to ``weeks`` under ``out_dir`` and their errors per city and metric to ``errors``.
+    """
+    root = out_dir or job_dir(spark, "forecast_backtest")
+    tested = forecast.backtest(weekly_market_series(spark, data_dir), ["listings", "avg_price"])
+    tested.write.mode("overwrite").parquet(f"{root}/weeks")
+    written = spark.read.parquet(f"{root}/weeks")
+    forecast.forecast_errors(written).write.mode("overwrite").parquet(f"{root}/errors")
+    return written
+
+
 def forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve forecast Mondays after each city's last observed week."""
     return forecast.forecast_dates(weekly_market_series(spark, data_dir), min_weeks=8)

@@ -323,6 +323,25 @@ def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.price_changes(lc.full_prices(_snapshots(spark, data_dir)))
 
 
+def live_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live ad's asking price against the median of the other live ads with its title, to find bargains."""
+    return market.price_against_others(lc.live_ads(_snapshots(spark, data_dir), _runs(spark, data_dir)))
+
+
+def selling_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each model's ads that are still unsold after each day, ads not yet sold included."""
+    runs = lc.runs_with_rows(_runs(spark, data_dir), _snapshots(spark, data_dir))
+    return lc.unsold_shares(lc.selling_times(history(spark, data_dir), runs))
+
+
+def live_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing state after the last complete run, with that run's ``as_of`` and the price in rupees."""
+    snapshots, runs = _snapshots(spark, data_dir), _runs(spark, data_dir)
+    last = lc.last_complete_run(lc.runs_with_rows(runs, snapshots)).select("run_id")
+    state = history(spark, data_dir).where(F.col("status").isin("new", "present")).join(last, "run_id", "left_semi")
+    return state.drop("price").join(lc.live_ads(snapshots, runs).select("listing_id", "price"), "listing_id", "left")
+
+
 def stored_price_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored listings, with prices that lost their unit word read again from the crawled texts."""
     stored = read_table(spark, data_dir, "car_listings").select(*STORED_LISTING_NAMES)
@@ -420,3 +439,22 @@ SELECT d.*, c.cost_basis FROM d LEFT JOIN car_listings c USING (listing_id)
 
 DAILY_LISTING_INGEST_SQL = f"""SELECT listing_id, title, price, mileage, fuel, engine, transmission, city, last_updated, year, date_posted, status, time_to_sell
 FROM ({SNAPSHOT_DIFF_SQL}) WHERE status IN ('new', 'present')"""
+
+LIVE_PRICE_CHECK_SQL = (
+    """
+WITH filled AS (SELECT * FROM crawl_runs r WHERE outcome = 'complete' AND EXISTS (SELECT 1 FROM listing_snapshots s WHERE s.run_id = r.run_id)),
+last_run AS (SELECT run_id FROM filled ORDER BY as_of DESC, run_id DESC LIMIT 1),
+firsts AS (SELECT TRY_CAST(listing_id AS BIGINT) AS listing_id, title, price AS text,
+                  row_number() OVER (PARTITION BY TRY_CAST(listing_id AS BIGINT) ORDER BY pos) AS rn
+           FROM listing_snapshots JOIN last_run USING (run_id) WHERE TRY_CAST(listing_id AS BIGINT) IS NOT NULL),
+ads AS (SELECT listing_id, title, round("""
+    + _NUM.format(c="text")
+    + """ * CASE WHEN text ILIKE '%crore%' THEN 10000000 WHEN text ILIKE '%lac%' OR text ILIKE '%lakh%' THEN 100000 ELSE 1 END) AS price
+        FROM firsts WHERE rn = 1 AND title <> ''),
+kept AS (SELECT * FROM ads WHERE price > 100000)
+SELECT a.listing_id, a.title, a.price, count(b.listing_id) AS comparables, median(b.price) AS market_price,
+       a.price / median(b.price) - 1 AS difference
+FROM kept a LEFT JOIN kept b ON a.title = b.title AND a.listing_id <> b.listing_id
+GROUP BY a.listing_id, a.title, a.price
+"""
+)

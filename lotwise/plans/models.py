@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import forest, pricing, segments
 from lotwise.operators.kmeans import assign_clusters
+from lotwise.plans.lifecycle import live_listings
 from lotwise.plans.market import listings
 from lotwise.session import job_dir
 from lotwise.sources import sinks
@@ -161,6 +162,11 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.predictions(trained_model(spark, data_dir), rows)
 
 
+def unsold_listing_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live listing's predicted days to sell, by the saved forest, against the days it has been listed."""
+    return forest.unsold_outlook(trained_model(spark, data_dir), live_listings(spark, data_dir))
+
+
 def model_markdown_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and markdown of 0 to 15 percent: the forest's mean days to sell and the mean margin on cost."""
     rows = forest.model_rows(listings(spark, data_dir), floor=None)

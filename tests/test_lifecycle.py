@@ -24,6 +24,7 @@ CASES = [
     ("snapshot_validation", jobs.snapshot_validation, jobs.SNAPSHOT_VALIDATION_SQL, ["run_id"]),
     ("insert_if_absent", jobs.insert_if_absent, jobs.INSERT_IF_ABSENT_SQL, ["listing_id"]),
     ("listing_upsert", jobs.listing_upsert, jobs.LISTING_UPSERT_SQL, ["listing_id"]),
+    ("live_price_check", jobs.live_price_check, jobs.LIVE_PRICE_CHECK_SQL, ["listing_id"]),
     ("daily_listing_ingest", jobs.daily_listing_ingest, jobs.DAILY_LISTING_INGEST_SQL, ["listing_id"]),
 ]
 
