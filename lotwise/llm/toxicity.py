@@ -1,7 +1,7 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 Besides a weight, every term has a short vector; the product of two terms' vectors is the weight of their meeting in one
-document. So an insult next to a group's name can count for more than both alone.
+document. So an insult next to a group's name can count for more than both alone, and two harmless words can tell together.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ BUCKETS = 1 << 20
 FACTORS = 4
 LEAST_DOCS = 4  # labelled documents that a term must occur in
 LEAST_BIAS = 3.0  # standard deviations by which its share of label 1 must be off
+LEAST_MEETINGS = 20  # documents of label 1 in which two terms must meet to be kept for their meeting alone
+MEETING_BIAS = 8.0  # standard deviations by which these must exceed what either term alone suggests; there are many pairs
 STEPS = 120
 RATE = 0.05
 DECAY = 2e-4  # of weights, per document
@@ -53,6 +55,28 @@ class Machine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[rows].sum() + together, -30, 30))))
 
 
+def _telling_together(buckets: np.ndarray, doc: np.ndarray, labels: np.ndarray, rate: np.ndarray) -> np.ndarray:
+    """The buckets of terms that with some other term mean label 1 far more often than either does alone.
+
+    ``rate`` is the share of label 1 that each bucket suggests by itself.
+    """
+    often = np.flatnonzero(np.bincount(buckets[labels[doc] == 1], minlength=BUCKETS) >= LEAST_MEETINGS)
+    column = np.full(BUCKETS, -1)
+    column[often] = np.arange(len(often))
+    used = column[buckets] >= 0
+    has = np.zeros((len(labels), len(often)), np.float32)
+    has[doc[used], column[buckets[used]]] = 1
+    ones, found = has[labels == 1], np.zeros(len(often), bool)
+    for i in range(0, len(often), 256):
+        part = slice(i, i + 256)
+        met, met_ones = has[:, part].T @ has, ones[:, part].T @ ones
+        alone = np.maximum(rate[often[part], None], rate[often])
+        off = met_ones - met * alone - 0.5
+        telling = (met_ones >= LEAST_MEETINGS) & (off >= MEETING_BIAS * np.sqrt(met * alone * (1 - alone)))
+        found[part] = telling.any(1)
+    return often[found]
+
+
 def fit(docs: list[np.ndarray], labels: np.ndarray) -> Machine:
     """Fit a machine to the buckets and 0/1 labels of some documents, by gradient steps over all of them.
 
@@ -64,7 +88,9 @@ def fit(docs: list[np.ndarray], labels: np.ndarray) -> Machine:
     count = np.bincount(buckets, minlength=BUCKETS)
     ones = np.bincount(buckets[labels[doc] == 1], minlength=BUCKETS)
     off = np.abs(ones - count * share) - 0.5
-    kept = np.flatnonzero((count >= LEAST_DOCS) & (off >= LEAST_BIAS * np.sqrt(count * share * (1 - share))))
+    biased = np.flatnonzero((count >= LEAST_DOCS) & (off >= LEAST_BIAS * np.sqrt(count * share * (1 - share))))
+    rate = np.maximum(share, ones / np.maximum(count, 1))
+    kept = np.union1d(biased, _telling_together(buckets, doc, labels, rate))
     slots = np.zeros(BUCKETS, np.int32)
     slots[kept] = np.arange(1, len(kept) + 1)
     used = slots[buckets] > 0

@@ -40,6 +40,18 @@ def test_a_pair_of_terms_weighs_more_than_its_parts():
     assert max(machine.score(np.array([x, 33])) for x in (11, 22)) < 0.3
 
 
+def test_two_neutral_terms_can_be_toxic_together():
+    rng = np.random.default_rng(8)
+    a, b = rng.random((2, 8000)) < 0.2
+    # Each term has the average share of label 1, a fifth: all texts with both, none with one, a quarter of the others.
+    labels = (a & b) | (~a & ~b & (rng.random(8000) < 0.25))
+    noise = [rng.choice(np.arange(100, 160), 8, replace=False) for _ in range(8000)]
+    docs = [np.sort(np.concatenate([np.flatnonzero([False, x, y]), n])) for x, y, n in zip(a, b, noise)]
+    machine = toxicity.fit(docs, labels.astype(np.float32))
+    assert machine.score(np.array([1, 2, 101])) > 0.8
+    assert machine.score(np.array([1, 101])) < 0.1 > machine.score(np.array([2, 101]))
+
+
 def test_toxicity_of_odd_texts(spark):
     empty = toxicity.train(documents(spark).limit(0), spark.createDataFrame([], "doc_id bigint, toxic int"))
     rows = toxicity.score_toxicity(documents(spark), empty, out="toxicity").collect()
