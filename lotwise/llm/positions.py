@@ -115,17 +115,18 @@ def _align(postings, words: np.ndarray, count: np.ndarray, stops: np.ndarray, sl
     it fits better. That depends on the document alone; the rarest word only tells where to look.
     """
     order = np.argsort(count, kind="stable")
-    found = postings(words[order[0]])
-    doc, start = np.searchsorted(stops, found, "right"), found - order[0]
-    edges = np.concatenate([[0], stops])
+    start = postings(words[order[0]]) - order[0]
     for i in order[1:]:
         if not len(start):
             break
         # The rarest word may itself be off by the slack, so others may seem off by twice as much.
-        fits = _off(postings(words[i]), start + i, edges[doc], edges[doc + 1]) <= 2 * slack
-        doc, start = doc[fits], start[fits]
+        where, place = postings(words[i]), start + i
+        near = where[np.minimum(np.searchsorted(where, place - 2 * slack), len(where) - 1)]
+        start = start[np.abs(near - place) <= 2 * slack]
+    doc, edges = np.searchsorted(stops, start + order[0], "right"), np.concatenate([[0], stops])
     if not slack or not len(start):
-        return doc, start, np.zeros(len(start), np.int64)
+        fits = (start >= edges[doc]) & (start + len(words) <= edges[doc + 1])
+        return doc[fits], start[fits], np.zeros(fits.sum(), np.int64)
     start = (start[:, None] + np.arange(-slack, slack + 1)).ravel()
     doc, start = np.unique(np.stack([np.repeat(doc, 2 * slack + 1), start]), axis=1)
     gap = np.max([_off(postings(w), start + i, edges[doc], edges[doc + 1]) for i, w in enumerate(words)], axis=0)
