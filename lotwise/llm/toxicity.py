@@ -22,7 +22,7 @@ BUCKETS = 1 << 20
 FACTORS = 4
 LEAST_DOCS = 4  # labelled documents that a term must occur in
 LEAST_BIAS = 3.0  # standard deviations by which its share of label 1 must be off
-LEAST_MEETINGS = 20  # documents of label 1 in which two terms must meet to be kept for their meeting alone
+LEAST_MEETINGS = 60  # documents of label 1 in which two terms must meet to be kept for their meeting alone
 MEETING_BIAS = 8.0  # standard deviations by which these must exceed what either term alone suggests; there are many pairs
 STEPS = 120
 RATE = 0.05
@@ -64,13 +64,20 @@ def _telling_together(buckets: np.ndarray, doc: np.ndarray, labels: np.ndarray,
     column = np.full(BUCKETS, -1)
     column[often] = np.arange(len(often))
     used = column[buckets] >= 0
-    has = np.zeros((len(labels), len(often)), np.float32)
-    has[doc[used], column[buckets[used]]] = 1
-    ones, found = has[labels == 1], np.zeros(len(often), bool)
-    for i in range(0, len(often), 256):
-        part = slice(i, i + 256)
-        met, met_ones = has[:, part].T @ has, ones[:, part].T @ ones
-        alone = np.maximum(rate[often[part], None], rate[often])
+    doc, term, found = doc[used], column[buckets[used]], np.zeros(len(often), bool)
+    # Some terms and some documents at a time, which bounds the memory on the driver.
+    for i in range(0, len(often), 512):
+        part = slice(i, i + 512)
+        met, met_ones = np.zeros((2, len(often[part]), len(often)), np.float32)
+        for first in range(0, len(labels), 1024):
+            some = labels[first : first + 1024]
+            a, b = np.searchsorted(doc, [first, first + len(some)])
+            has = np.zeros((len(some), len(often)), np.float32)
+            has[doc[a:b] - first, term[a:b]] = 1
+            ones = has[some == 1]
+            met += has[:, part].T @ has
+            met_ones += ones[:, part].T @ ones
+        alone = np.maximum(rate[often[part], None], rate[often]).astype(np.float32)
         off = met_ones - met * alone - 0.5
         telling = (met_ones >= LEAST_MEETINGS) & (off >= MEETING_BIAS * np.sqrt(met * alone * (1 - alone)))
         found[part] = telling.any(1)
