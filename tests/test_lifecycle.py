@@ -158,3 +158,11 @@ def test_insert_if_absent_rerun_adds_nothing(spark, data_root, scratch):
     u1 = _rows(jobs.listing_upsert(spark, data_dir, out_dir=f"{scratch}/u"))
     u2 = _rows(jobs.listing_upsert(spark, data_dir, out_dir=f"{scratch}/u"))
     assert u1 == u2
+
+
+def test_replay_leaves_out_columns_that_are_not_wanted(spark, sf0001):
+    whole, part = (jobs.history(spark, sf0001, texts=t) for t in (None, ("title",)))
+    assert [c for c in whole.columns if c not in part.columns] == ["price", "mileage", "fuel", "engine", "transmission", "city", "last_updated", "year"]
+    assert sorted(map(str, part.collect())) == sorted(map(str, whole.select(*part.columns).collect()))
+    plan = jobs.daily_status_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "run_id" in plan and "transmission" not in plan
