@@ -1,6 +1,6 @@
 """Stored pages to rows: listing ads, links and fuel-price tables.
 
-Only the per-page parsing runs in Python, inside ``mapInPandas`` on Arrow batches; it is embarrassingly parallel over
+Only the per-page parsing runs in Python, on Arrow batches; it is embarrassingly parallel over
 pages. Selection, de-duplication and ordering are DataFrame operations on the extracted rows.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ AD_SCHEMA = (
     "year STRING, mileage STRING, fuel STRING, engine STRING, transmission STRING, city STRING, last_updated STRING"
 )
 AD_COLUMNS = [c.split()[0] for c in AD_SCHEMA.split(", ")]
+AD_ARROW = pa.schema([(c, {"page_id": pa.int64(), "pos": pa.int32()}.get(c, pa.string())) for c in AD_COLUMNS])
+ROWS_AT_ONCE = 500
 LINK_SCHEMA = (
     "page_id BIGINT, pos INT, href STRING, url STRING, title STRING, rel STRING, in_browse BOOLEAN, in_resource BOOLEAN"
 )
@@ -30,18 +33,23 @@ TABLE_SCHEMA = "page_id BIGINT, fetched_at TIMESTAMP_NTZ, has_table BOOLEAN, row
 TRACKED_FUELS = ["PREMIER EURO 5", "HI-CETANE DIESEL EURO 5"]
 
 
-def _ads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+def _ads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ads of each page, put out every few hundred, so that memory does not follow the number of pages in a batch."""
+    for batch in batches:
         rows = []
-        for page_id, body_type, doc in zip(pdf["page_id"], pdf["body_type"], pdf["html"]):
-            for ad in html.listing_ads(doc):
-                rows.append({"page_id": page_id, "body_type": body_type, **ad})
-        yield pd.DataFrame(rows, columns=AD_COLUMNS)
+        for page_id, body_type, doc in zip(*(batch.column(c) for c in ("page_id", "body_type", "html"))):
+            of_page = {"page_id": page_id.as_py(), "body_type": body_type.as_py()}
+            rows += [of_page | ad for ad in html.listing_ads(doc.as_py())]
+            if len(rows) >= ROWS_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(rows, AD_ARROW)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, AD_ARROW)
 
 
 def listing_ads(pages: DataFrame) -> DataFrame:
     """One row of twelve text fields per ad of each stored result page, keyed by ``(page_id, pos)``."""
-    return spread(pages.select("page_id", "body_type", "html")).mapInPandas(_ads, AD_SCHEMA)
+    return spread(pages.select("page_id", "body_type", "html")).mapInArrow(_ads, AD_SCHEMA)
 
 
 def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from lotwise.operators import feeds, pages
@@ -98,6 +99,12 @@ def test_listing_ads_follow_the_page_layout():
     assert short["pos"] == 2 and short["year"] == "2020" and short["mileage"] == "" and short["price"] == ""
 
 
+def test_ads_of_a_large_batch_of_pages_come_out_in_small_ones():
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(2000)), "body_type": ["SUV"] * 2000, "html": [RESULT_PAGE] * 1999 + [None]})
+    sizes = [b.num_rows for b in pages._ads(iter([batch]))]
+    assert sum(sizes) == 2 * 1999 and max(sizes) <= pages.ROWS_AT_ONCE + 2
+
+
 def test_page_jobs_on_made_up_pages(spark, scratch):
     rows = [
         (1, "https://autos.example/used-cars/bt_suv/?page=2", "SUV", dt.datetime(2025, 3, 9, 8), RESULT_PAGE),
