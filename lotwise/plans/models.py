@@ -119,7 +119,7 @@ def _model_home(spark: SparkSession, data_dir: str) -> str:
     rows = model_rows(spark, data_dir)
     content = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
     digest = hashlib.sha1(repr(tuple(content)).encode()).hexdigest()[:16]
-    return f"{job_dir(spark, 'days_to_sell_model', fresh=False)}/{digest}"
+    return f"{job_dir(spark, 'days_to_sell_forest', fresh=False)}/{digest}"
 
 
 def save_model(spark: SparkSession, model: PipelineModel, home: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from lotwise.operators import forest, segments
 from lotwise.operators.kmeans import assign_clusters
@@ -176,6 +177,23 @@ def test_forest_takes_one_number_a_text_however_many_cities(spark):
     assert got[1] == got[2] and 10 <= got[1] <= 50
 
 
+def test_forest_learns_from_one_point_for_all_rows_alike(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr(
+        "id as listing_id", "'A' as title", "1e6 + 1e5 * (id % 5) as price", "1300D as engine", "5e4D as mileage", "2015D as year",
+        "if(id % 3 = 0, 'a', 'b') as city", "'Manual' as transmission", "10D * (id % 5) + id % 7 as label")
+    fitted, fit = [], forest.RandomForestRegressor.fit
+    monkeypatch.setattr(forest.RandomForestRegressor, "fit", lambda self, points: fitted.append(points) or fit(self, points))
+    model = forest.fit_forest(rows, trees=20)
+    train = rows.where(forest.split_of() == "train")
+    assert fitted[0].count() == 10 and fitted[0].agg(F.sum("weight")).first()[0] == train.count()
+    got = {r.price: r.p for r in forest.predictions(model, rows).join(rows, "listing_id").groupBy("price").agg(F.avg("predicted").alias("p")).collect()}
+    assert sorted(got, key=got.get) == sorted(got)
+    curve = {r.markdown: r.avg_sell_time for r in forest.markdown_curve(model, rows).collect()}
+    for step in forest.MARKDOWN_STEPS:
+        asked = rows.withColumn("price", F.col("price") * (1 - step / 100))
+        assert curve[step] == pytest.approx(forest.predictions(model, asked).agg(F.avg("predicted")).first()[0])
+
+
 def test_model_markdown_curve_and_recommendation(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     curve = jobs.model_markdown_curve(spark, data_dir).toPandas()
