@@ -166,3 +166,9 @@ def test_replay_leaves_out_columns_that_are_not_wanted(spark, sf0001):
     assert sorted(map(str, part.collect())) == sorted(map(str, whole.select(*part.columns).collect()))
     plan = jobs.daily_status_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "run_id" in plan and "transmission" not in plan
+
+
+def test_an_ad_on_every_page_is_one_row_before_rows_of_a_listing_meet(spark):
+    rows = spark.range(4000).selectExpr("1 as k", "if(id % 2 = 0, 7, id) as listing_id", "4000 - id as pos", "concat('t', id) as title")
+    got = lc.without_many_repeats(rows, ("k",))
+    assert got.count() == 2000 and got.where("listing_id = 7").select("pos", "title").collect() == [(2, "t3998")]
