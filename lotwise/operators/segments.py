@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions import nan_to_null
+from lotwise.operators.kmeans import assign_clusters as assign_clusters  # callers find the whole segmentation here
 from lotwise.operators.market import PRICE_FLOOR
 
 CLUSTER_COLUMNS = ["price", "engine", "transmission", "city", "time_to_sell", "fuel"]
@@ -37,13 +38,27 @@ def standardise(rows: DataFrame, features: list[str], suffix: str = "_z") -> Dat
     )
 
 
-def chosen_features(rows: DataFrame, features: list[str]) -> tuple[DataFrame, list[str]]:
-    """``rows`` with their numeric ``features`` standardised, and the columns that k-means takes for all of them, texts as they are."""
+def chosen_features(rows: DataFrame, features: list[str], few: int = 10) -> tuple[DataFrame, list[str]]:
+    """``rows`` with the columns that k-means takes for ``features``, two or more, and the names of those columns.
+
+    Numbers are standardised. A text of at most ``few`` values gives a 0/1 column for each of them but the first in code-point
+    order; one of more values stays as it is, which k-means reads as the same indicators.
+    """
     if len(set(features)) < 2:
         raise ValueError("choose at least two features")
     kinds = dict(rows.dtypes)
     numbers = [f for f in features if kinds[f] != "string"]
-    return (standardise(rows, numbers) if numbers else rows), [f"{f}_z" if f in numbers else f for f in features]
+    out, names = (standardise(rows, numbers) if numbers else rows), [f"{f}_z" for f in numbers]
+    for f in features:
+        if f in numbers:
+            continue
+        values = sorted(r[0] for r in rows.select(f).distinct().limit(few + 1).collect())
+        if len(values) > few:
+            names.append(f)
+            continue
+        out = out.withColumns({f"{f}_{i}": (F.col(f) == v).cast("double") for i, v in enumerate(values[1:])})
+        names += [f"{f}_{i}" for i in range(len(values) - 1)]
+    return out, names
 
 
 def most_frequent(rows: DataFrame, group: str, value: str, alias: str) -> DataFrame:
