@@ -172,3 +172,19 @@ def test_an_ad_on_every_page_is_one_row_before_rows_of_a_listing_meet(spark):
     rows = spark.range(4000).selectExpr("1 as k", "if(id % 2 = 0, 7, id) as listing_id", "4000 - id as pos", "concat('t', id) as title")
     got = lc.without_many_repeats(rows, ("k",))
     assert got.count() == 2000 and got.where("listing_id = 7").select("pos", "title").collect() == [(2, "t3998")]
+
+
+def test_tasks_of_the_replay_follow_the_rows(spark, sf0001, monkeypatch):
+    whole = jobs.history(spark, sf0001)
+    monkeypatch.setattr(lc, "SORTED_ROWS", 100)
+    many = jobs.history(spark, sf0001)
+    rows = spark.read.parquet(f"{sf0001}/listing_snapshots.parquet").count()
+    sizes = many.groupBy(F.spark_partition_id()).count().collect()
+    assert rows > 3000 and len(sizes) > rows // 200
+    assert sorted(map(str, many.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_an_ad_of_many_runs_keeps_its_rows_where_no_run_repeats_it(spark):
+    rows = spark.range(3000).selectExpr("id % 3 as k", "5L as listing_id", "id as pos", "'t' as title")
+    assert lc.without_many_repeats(rows, ("k",)).count() == 3000
+    assert lc.without_many_repeats(rows, ("k",), most=999).count() == 3
