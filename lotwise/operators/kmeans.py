@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.session import spread
+from lotwise.session import dealt_out
 
 SETTLED = 1e-5  # a start whose cost falls by less than this share is compared with the others as it is
 AT_ONCE = 1 << 20  # distances held in memory
@@ -220,7 +220,7 @@ def assign_clusters(
     points = coded.withColumns({"x": listed(numbers, "double"), "codes": listed(names, "int")})
     hashed = F.xxhash64(F.col(key), F.lit(seed)).alias("hash")
     # The steps re-read the points; keep them in executor memory (spilling to disk) while they run.
-    cached = spread(points.select(hashed, F.col(order_by).cast("double").alias("order"), "x", "codes")).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = dealt_out(points.select(hashed, F.col(order_by).cast("double").alias("order"), "x", "codes")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if cached.select("x", "codes").distinct().limit(k).count() < k:
             raise ValueError(f"fewer than {k} distinct points")
