@@ -8,6 +8,8 @@ changes nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +77,22 @@ def child_dirs(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+@contextmanager
+def open_folders(spark: SparkSession, most: int = 200) -> Iterator[None]:
+    """Within it, a task that writes a folder for each value of some columns keeps a file open in up to ``most`` of them.
+
+    Spark otherwise sorts a task's rows by those columns first, and a large task spills them all. The open files hold encoded rows, which
+    take about as much memory as the task writes. Rows for further folders are still sorted.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """One row per key: the first by ``order``; ``order`` must make the choice unique."""
     w = Window.partitionBy(*keys).orderBy(*order)

@@ -46,7 +46,8 @@ class StateStore:
     def stage(self, batch: DataFrame, batch_id: int) -> set[int]:
         """Add a batch's rows to their runs and return the ids of those. The same batch again replaces its own rows only."""
         rows = batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        rows.partitionBy("run_id", "batch").parquet(f"{self.out_dir}/staged")
+        with sinks.open_folders(batch.sparkSession):
+            rows.partitionBy("run_id", "batch").parquet(f"{self.out_dir}/staged")
         return {r["run_id"] for r in batch.select("run_id").distinct().collect()}  # one row per crawl
 
     def _marks(self) -> list[dt.datetime]:
@@ -78,9 +79,10 @@ class StateStore:
         states = history.where(F.col("status").isin("new", "present")).select(
             F.date_format("as_of", "yyyyMMdd'T'HHmmssSSSSSS").alias("as_of"), *LISTING_NAMES
         )
-        states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(
-            f"{self.out_dir}/state"
-        )
+        with sinks.open_folders(states.sparkSession):
+            states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(
+                f"{self.out_dir}/state"
+            )
         for r in chosen:
             stamp = r["as_of"].strftime(STAMP)
             if not sinks.path_exists(self.spark, f"{self.out_dir}/state/as_of={stamp}"):

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from lotwise.sources import sinks
 from lotwise.sources.keyed import KeyedTable
 
 SCHEMA = "id bigint, price double, cost double"
@@ -40,3 +43,20 @@ def test_an_empty_table_grows(spark, scratch):
     assert table.read().count() == 0
     table.upsert(spark.createDataFrame([(1, 2.0)], "id bigint, price double"), not_null=[], keep=["cost"])
     assert [tuple(r) for r in table.read().collect()] == [(1, 2.0, None)]
+
+
+def test_folders_are_written_without_sorting_the_rows_first(spark, scratch):
+    spark.sql(f"CREATE TABLE by_run (id BIGINT, run BIGINT) USING parquet PARTITIONED BY (run) LOCATION '{scratch}/by_run'")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO by_run SELECT id, id % 3 AS run FROM range(9)").first()[0]
+    try:
+        assert "Sort" in plan()
+        with sinks.open_folders(spark):
+            assert "Sort" not in plan()
+        assert "Sort" in plan()
+    finally:
+        spark.sql("DROP TABLE by_run")
+    rows = spark.range(300).select("id", (F.col("id") % 3).alias("run")).coalesce(1)
+    with sinks.open_folders(spark, most=2):  # the third folder's rows are sorted after all
+        rows.write.partitionBy("run").parquet(f"{scratch}/rows")
+    found = spark.read.parquet(f"{scratch}/rows")
+    assert sorted(tuple(r) for r in found.select("id", "run").collect()) == [(i, i % 3) for i in range(300)]
