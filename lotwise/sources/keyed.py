@@ -76,7 +76,8 @@ class KeyedTable:
         before = self._rows([buckets[b][0] for b in touched if b in buckets]) if buckets else self.base
         merged = before.join(changed.select(self.key), self.key, "left_anti").select(bucket, *self.base.columns).unionByName(changed)
         folder = f"rows/{uuid.uuid4().hex}"
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        with sinks.open_folders(self.spark):
+            merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
         written = [int(n[7:]) for n in sinks.child_dirs(self.spark, f"{self.root}/{folder}") if n.startswith("bucket=")]
         now = {b: f for b, (f, _) in buckets.items()} | {b: f"{folder}/bucket={b}" for b in written}
         version = max(self.versions(), default=-1) + 1
