@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Collection, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,19 @@ def slices(texts: Sequence[str | None], most_chars: int = 4_000_000) -> Iterator
         yield texts[start:]
 
 
+def batch_slices(batch: pa.RecordBatch, column: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in order, in slices with about ``most_bytes`` of text in ``column``; a longer text is a slice of its own.
+
+    So only one slice at a time has to be turned into Python strings.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = done = 0
+    while start < batch.num_rows:
+        stop = max(start + 1, int(np.searchsorted(ends, done + most_bytes, "right")))
+        yield batch.slice(start, stop - start)
+        start, done = stop, int(ends[stop - 1])
+
+
 def unused_names(docs: DataFrame, *names: str) -> list[str]:
     """``names``, each with as many underscores behind it as it takes to differ from all columns of ``docs``."""
     taken, free = {c.lower() for c in docs.columns}, []

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from lotwise.llm.text import slices, word_bytes
+from lotwise.llm.text import batch_slices, word_bytes
 from lotwise.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 21  # a shard is closed at this many; a longer document is in one shard all the same
 SIGNS = ".,;:!?#*$%&|"
 SPACE = "\u0120"  # stands for a space in a byte-level vocabulary
-AT_ONCE = 1_000_000  # characters that are encoded together
+AT_ONCE = 1_000_000  # bytes of text that are encoded together
 KEPT_BYTES = 64 << 20  # about the memory that a worker's encoded words may take; it forgets them all beyond that
 
 
@@ -158,16 +158,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
             return pa.RecordBatch.from_arrays([*single, lists, pa.array([stops.tobytes()]), pa.array([matrix.to_bytes()])], schema.names)
 
         for batch in batches:
-            at = 0
-            for texts in slices(batch.column(1).to_pylist(), AT_ONCE):
-                for i, found in enumerate(encoder.encode(texts), at):
-                    doc_ids.append(batch.column(0).slice(i, 1))
+            for some in batch_slices(batch, 1, AT_ONCE):
+                own = some.column(0).take(pa.array(range(some.num_rows)))  # a copy: a slice would hold the texts of the whole batch
+                for i, found in enumerate(encoder.encode(some.column(1).to_pylist())):
+                    doc_ids.append(own.slice(i, 1))
                     ids.append(found + end)
                     held += len(ids[-1]) // 4
                     if held >= SHARD_TOKENS:
                         yield close()
                         number, earlier, doc_ids, ids, held = number + 1, earlier + held, [], [], 0
-                at += len(texts)
         if ids:
             yield close()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from lotwise.llm.text import tokenizer_file
+from lotwise.llm.text import batch_slices, tokenizer_file
 from lotwise.llm.token_counts import count_tokens, load_pieces
 from lotwise.llm import token_files
 from lotwise.llm.token_files import WordwiseEncoder, find_tokens, read_token_files, write_token_files
@@ -110,3 +111,11 @@ def test_token_files_give_back_all_documents_in_order(spark, scratch, monkeypatc
 def test_token_files_of_an_empty_table(spark, scratch):
     write_token_files(documents(spark).where(F.lit(False)), BYTE_BPE, f"{scratch}/files")
     assert read_token_files(spark, f"{scratch}/files").count() == find_tokens(spark, f"{scratch}/files", [0]).count() == 0
+
+
+def test_a_batch_is_cut_by_the_size_of_its_texts():
+    texts = ["a" * 4, None, "é" * 3, "b" * 50, "", "c", "d"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array(texts)], ["id", "text"])
+    found = [s.column(1).to_pylist() for s in batch_slices(batch, 1, 10)]
+    assert found == [["a" * 4, None, "é" * 3], ["b" * 50], ["", "c", "d"]]
+    assert not list(batch_slices(batch.slice(0, 0), 1, 10))
